@@ -15,8 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import sys
+
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +84,14 @@ def standin_model() -> Callable[[list], str]:
     return lambda items: STANDIN_RESULT
 
 
+def _ship_by_value(fn: Callable) -> None:
+    """Send models defined in this package to the executors by value, so the Python
+    workers need not have the package installed."""
+    module = sys.modules.get(getattr(fn, "__module__", "") or "")
+    if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
+        cloudpickle.register_pickle_by_value(module)
+
+
 def batch_predict(df: DataFrame, make_model: Callable[[], Callable[[list], str]] | None = None,
                   items: str = "items", result: str = "result") -> DataFrame:
     """Add one model result per batch row.
@@ -91,6 +102,7 @@ def batch_predict(df: DataFrame, make_model: Callable[[], Callable[[list], str]]
     """
     if make_model is None:
         return df.withColumn(result, F.lit(STANDIN_RESULT))
+    _ship_by_value(make_model)
     @F.pandas_udf("string")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = make_model()
