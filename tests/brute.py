@@ -111,3 +111,41 @@ def dead_letter(payload):
     stack = "\ndecode\n" + cls + ("\n$." + field if field else "")
     b64 = None if payload is None else base64.b64encode(bytes(payload)).decode()
     return cls, msg, stack, b64
+
+
+FEED = (("id", 64), ("score", 32))
+
+
+def load_messages(folder):
+    """broker_messages as pandas, with the brute-force decode of every payload."""
+    import pyarrow.parquet as pq
+
+    df = pq.read_table(f"{folder}/broker_messages.parquet").to_pandas()
+    out = [decode(p) for p in df["payload"]]
+    df["error_class"] = [o[0] for o in out]
+    df["error_field"] = [o[1] for o in out]
+    for name in ("by", "score", "title"):
+        df[name] = [o[2][name] if o[2] else None for o in out]
+    return df
+
+
+def micros(ts):
+    """Epoch microseconds of a pandas/py timestamp column (naive or UTC)."""
+    import pandas as pd
+
+    s = pd.to_datetime(ts, utc=True)
+    return (s - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
+
+
+def bucket(ts, seconds):
+    import pandas as pd
+
+    m = micros(ts)
+    span = seconds * 1_000_000
+    return pd.to_datetime(m - m % span, unit="us")
+
+
+def utc_date(ts):
+    import pandas as pd
+
+    return pd.to_datetime(ts, utc=True).dt.tz_localize(None).dt.date
