@@ -5,7 +5,7 @@ import pandas as pd
 
 
 def norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
