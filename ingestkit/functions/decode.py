@@ -25,7 +25,7 @@ leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,14 +71,11 @@ def _path(name: str) -> str:
     return f"$['{escaped}']"
 
 
-def _field(variant: Column, field: T.StructField) -> tuple[Column, Column]:
-    """Return (value, is_bad) for one schema field of a parsed object."""
-    raw = F.variant_get(variant, _path(field.name), "variant")
-    kind = F.schema_of_variant(raw)
+def _field_value(raw: Column, kind: Column, field: T.StructField) -> tuple[Column, Column]:
+    """Return (value, is_bad) for one schema field, from its sub-variant and its type name."""
     if isinstance(field.dataType, T.StringType):
-        bad = kind.rlike(_CONTAINER)
         value = F.when(kind != "VOID", F.try_variant_get(raw, "$", "string"))
-        return value, F.coalesce(bad, F.lit(False))
+        return value, F.coalesce(kind.rlike(_CONTAINER), F.lit(False))
     if isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         target = field.dataType.simpleString()
         text = F.try_variant_get(raw, "$", "string")
@@ -92,43 +89,69 @@ def _field(variant: Column, field: T.StructField) -> tuple[Column, Column]:
     raise TypeError(f"unsupported field type for {field.name}: {field.dataType}")
 
 
-def decode_json(payload: Column, schema: T.StructType = NEWS_SCHEMA, binary: bool = True) -> Column:
-    """Decode ``payload`` (BINARY, or STRING when ``binary`` is false) against ``schema``.
+def decode_frame(df: DataFrame, payload: str, schema: T.StructType = NEWS_SCHEMA,
+                 binary: bool = True, out: str = "_decode") -> DataFrame:
+    """Add ``out``: the decode result of column ``payload`` (BINARY, or STRING when
+    ``binary`` is false) against ``schema``.
 
-    Returns ``STRUCT<error_class, error_field, value STRUCT<schema>>``. ``error_class``
-    is null for a decoded payload; ``error_field`` names the unknown key or the badly
-    typed field for the last two causes; ``value`` is null whenever decoding failed.
-    Project the struct once and read its fields, so each payload is parsed once.
-    """
-    text = payload.cast("string") if binary else payload
-    empty = payload.isNull() | (F.btrim(text, F.lit(JSON_SPACE)) == "")
-    invalid = ~F.is_valid_utf8(text) if binary else F.lit(False)
-    parsed = F.try_parse_json(text)
-    malformed = parsed.isNull() & ~text.rlike(_SCALAR_PREFIX)
-    not_object = parsed.isNull() | ~F.ltrim(text, F.lit(JSON_SPACE)).startswith("{")
+    ``out`` is ``STRUCT<error_class, error_field, value STRUCT<schema>>``: ``error_class``
+    is null for a decoded payload, ``error_field`` names the unknown key or the badly
+    typed field for the last two causes, and ``value`` is null whenever decoding failed.
 
+    The work is split over a few projections so that each payload is parsed once and
+    each field is extracted once; every later rule reads those columns.
+    """
     names = [f.name for f in schema.fields]
-    unknown = F.get(F.filter(F.json_object_keys(text), lambda k: ~k.isin(*names)), 0)
-
-    fields = {f.name: _field(parsed, f) for f in schema.fields}
+    tmp = {f.name: (f"{out}_raw_{i}", f"{out}_kind_{i}") for i, f in enumerate(schema.fields)}
+    text_col, var_col, keys_col = f"{out}_text", f"{out}_variant", f"{out}_keys"
+    flag_empty, flag_invalid, flag_object = f"{out}_empty", f"{out}_invalid", f"{out}_object"
+    src = F.col(payload)
+    text = src.cast("string") if binary else src
+
+    staged = df.withColumns({
+        text_col: text,
+        flag_empty: src.isNull() | (F.btrim(text, F.lit(JSON_SPACE)) == ""),
+        flag_invalid: ~F.is_valid_utf8(text) if binary else F.lit(False),
+    })
+    usable = ~F.col(flag_empty) & ~F.col(flag_invalid)
+    staged = staged.withColumn(var_col, F.when(usable, F.try_parse_json(F.col(text_col))))
+    is_object = F.col(var_col).isNotNull() & F.ltrim(F.col(text_col), F.lit(JSON_SPACE)).startswith("{")
+    staged = staged.withColumns({
+        flag_object: is_object,
+        **{raw: F.when(is_object, F.variant_get(F.col(var_col), _path(name), "variant"))
+           for name, (raw, _) in tmp.items()},
+    })
+    staged = staged.withColumns({kind: F.schema_of_variant(F.col(raw)) for raw, kind in tmp.values()})
+
+    fields = {f.name: _field_value(F.col(tmp[f.name][0]), F.col(tmp[f.name][1]), f)
+              for f in schema.fields}
     bad_field = F.coalesce(*[F.when(bad, F.lit(name)) for name, (_, bad) in fields.items()])
+    unknown = F.get(F.filter(F.json_object_keys(F.col(text_col)), lambda k: ~k.isin(*names)), 0)
+    staged = staged.withColumn(keys_col, F.when(F.col(flag_object), unknown))
 
     error_class = (
-        F.when(empty, F.lit(EMPTY_PAYLOAD))
-        .when(invalid, F.lit(INVALID_ENCODING))
-        .when(malformed, F.lit(MALFORMED_JSON))
-        .when(not_object, F.lit(NOT_AN_OBJECT))
-        .when(unknown.isNotNull(), F.lit(UNKNOWN_FIELD))
+        F.when(F.col(flag_empty), F.lit(EMPTY_PAYLOAD))
+        .when(F.col(flag_invalid), F.lit(INVALID_ENCODING))
+        .when(F.col(var_col).isNull() & ~F.col(text_col).rlike(_SCALAR_PREFIX), F.lit(MALFORMED_JSON))
+        .when(~F.col(flag_object), F.lit(NOT_AN_OBJECT))
+        .when(F.col(keys_col).isNotNull(), F.lit(UNKNOWN_FIELD))
         .when(bad_field.isNotNull(), F.lit(TYPE_MISMATCH))
     )
-    error_field = (
-        F.when(error_class == UNKNOWN_FIELD, unknown)
-        .when(error_class == TYPE_MISMATCH, bad_field)
-    )
-    value = F.when(
-        error_class.isNull(),
-        F.struct(*[fields[f.name][0].cast(f.dataType).alias(f.name) for f in schema.fields]),
-    )
-    return F.struct(
-        error_class.alias("error_class"), error_field.alias("error_field"), value.alias("value")
+    error_field = F.when(F.col(flag_object), F.coalesce(F.col(keys_col), bad_field))
+    value = F.struct(*[fields[f.name][0].cast(f.dataType).alias(f.name) for f in schema.fields])
+    result = F.struct(error_class.alias("error_class"), error_field.alias("error_field"),
+                      value.alias("value"))
+    temps = [text_col, var_col, keys_col, flag_empty, flag_invalid, flag_object,
+             *[c for pair in tmp.values() for c in pair]]
+    staged = staged.withColumn(out, result).drop(*temps)
+    cls = F.col(f"{out}.error_class")
+    decoded = F.struct(
+        cls.alias("error_class"),
+        F.col(f"{out}.error_field").alias("error_field"),
+        F.when(cls.isNull(), F.col(f"{out}.value")).alias("value"),
     )
+    # The guard is always true but not deterministic, which keeps the optimizer from
+    # copying the decode into later filters or projections: a filter on the result
+    # would otherwise be pushed below this projection with the whole decode inlined,
+    # parsing each payload several times. Filter raw columns before decoding instead.
+    return staged.withColumn(out, F.when(F.spark_partition_id() >= 0, decoded))

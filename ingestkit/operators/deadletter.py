@@ -19,7 +19,7 @@ from ingestkit.functions.decode import (
     NOT_AN_OBJECT,
     TYPE_MISMATCH,
     UNKNOWN_FIELD,
-    decode_json,
+    decode_frame,
 )
 
 DECODE_COL = "_decode"
@@ -65,7 +65,7 @@ DEAD_LETTER_TABLE = T.StructType(
 def classify(messages: DataFrame, payload: str = "payload", schema: T.StructType = NEWS_SCHEMA,
              binary: bool = True) -> DataFrame:
     """Add the decode result struct (see ``decode_json``) as a column of ``messages``."""
-    return messages.withColumn(DECODE_COL, decode_json(F.col(payload), schema, binary))
+    return decode_frame(messages, payload, schema, binary, DECODE_COL)
 
 
 def error_class() -> Column:

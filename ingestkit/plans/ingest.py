@@ -19,6 +19,7 @@ from ingestkit.operators.windows import window_count
 from ingestkit.session import run_dir
 from ingestkit.sinks.tables import read_table, write_table
 from ingestkit.sources.tables import read_table as read_input
+from ingestkit.sources.tables import spread
 
 # Columns of the alerts table.
 ALERTS_TABLE = T.StructType(
@@ -39,7 +40,8 @@ MESSAGE_COLUMNS = ("message_id", "subscription", "publish_time", "receive_time",
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_input(spark, folder, "broker_messages").select(*MESSAGE_COLUMNS)
+    """The columns of the deliveries needed to decode and route them."""
+    return spread(read_input(spark, folder, "broker_messages").select(*MESSAGE_COLUMNS))
 
 
 def classified_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ingestkit.functions.decode import decode_json
+from ingestkit.operators.deadletter import classify
 from ingestkit.plans import ingest
 from tests import brute
 
@@ -59,8 +59,8 @@ CASES = [
 
 def _run(spark, rows):
     df = spark.createDataFrame(rows, "payload binary")
-    out = df.select(decode_json(F.col("payload")).alias("d")).select(
-        "d.error_class", "d.error_field", "d.value.by", "d.value.score", "d.value.title")
+    out = classify(df).select("_decode.error_class", "_decode.error_field", "_decode.value.by",
+                              "_decode.value.score", "_decode.value.title")
     return out.collect()
 
 
