@@ -163,3 +163,62 @@ def stories_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "stories") + "/stories"
     return upsert_table(spark, latest_snapshots(read_table(spark, folder, "stories")), path,
                         schema, keys=["id"], order_by=["snapshot_time"])
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+# Times are turned into UTC wall-clock TIMESTAMPs so the session zone does not matter.
+
+EXTRACT_STORY_LINES_SQL = """
+SELECT CAST(id AS VARCHAR) || '-' || COALESCE(CAST(score AS VARCHAR), 'null') AS line
+FROM stories
+"""
+
+_STORY_WINDOWS = """
+SELECT id,
+       CAST(id AS VARCHAR) || '-' || COALESCE(CAST(score AS VARCHAR), 'null') AS line,
+       time_bucket(INTERVAL '10 seconds', timezone('UTC', event_time), TIMESTAMP '1970-01-01') AS window_start
+FROM stories
+WHERE event_time IS NOT NULL
+"""
+
+WINDOW_COLLECT_LINES_SQL = f"""
+SELECT window_start, window_start + INTERVAL '10 seconds' AS window_end,
+       list(line ORDER BY id, line) AS items, count(*) AS n
+FROM ({_STORY_WINDOWS}) AS s
+GROUP BY window_start
+"""
+
+WINDOW_BATCH_PREDICT_SQL = f"""
+SELECT window_start, window_start + INTERVAL '10 seconds' AS window_end,
+       CAST((i - 1) // 10 AS BIGINT) AS batch_no, list(line ORDER BY i) AS items, 'Results' AS result
+FROM (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY id, line) AS i
+      FROM ({_STORY_WINDOWS}) AS s) AS n
+GROUP BY window_start, batch_no
+"""
+
+WINDOW_BATCH_PREDICT_SHARDED_SQL = f"""
+SELECT window_start, window_start + INTERVAL '10 seconds' AS window_end, shard,
+       CAST((i - 1) // 10 AS BIGINT) AS batch_no, list(line ORDER BY i) AS items, 'Results' AS result
+FROM (SELECT *, row_number() OVER (PARTITION BY window_start, shard ORDER BY id, line) AS i
+      FROM (SELECT *, CAST(((id % 8) + 8) % 8 AS BIGINT) AS shard FROM ({_STORY_WINDOWS}) AS s) AS t) AS n
+GROUP BY window_start, shard, batch_no
+"""
+
+BUFFER_BATCHES_REPEATABLE_SQL = """
+SELECT shard, CAST((i - 1) // 10 AS BIGINT) AS batch_no, list(line ORDER BY i) AS items,
+       'Results' AS result
+FROM (SELECT *, row_number() OVER (PARTITION BY shard ORDER BY id, line) AS i
+      FROM (SELECT id, CAST(((id % 8) + 8) % 8 AS BIGINT) AS shard,
+                   CAST(id AS VARCHAR) || '-' || COALESCE(CAST(score AS VARCHAR), 'null') AS line
+            FROM stories) AS s) AS n
+GROUP BY shard, batch_no
+"""
+
+STORIES_LATEST_SNAPSHOT_SQL = """
+SELECT id, "by", score, title, url, timezone('UTC', event_time) AS event_time, descendants, deleted,
+       dead, timezone('UTC', snapshot_time) AS snapshot_time, snapshots
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_time DESC) AS r,
+             count(*) OVER (PARTITION BY id) AS snapshots
+      FROM stories) AS s
+WHERE r = 1
+"""

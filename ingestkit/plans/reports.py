@@ -152,3 +152,52 @@ def monitor_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("deliveries", F.lit(0)).alias("deliveries"),
         F.coalesce("silent_channels", F.lit(0)).alias("silent_channels"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports that do not
+# depend on decoding. Lags are microsecond differences; days and hours are UTC.
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT subscription, message_id, count(*) AS deliveries,
+       timezone('UTC', min(receive_time)) AS first_received,
+       timezone('UTC', max(receive_time)) AS last_received,
+       max(delivery_attempt) AS max_attempt
+FROM broker_messages
+GROUP BY subscription, message_id
+HAVING count(*) >= 2
+"""
+
+LATE_ARRIVALS_BY_SUBSCRIPTION_SQL = """
+SELECT subscription, CAST(timezone('UTC', publish_time) AS DATE) AS day, count(*) AS deliveries,
+       count(*) FILTER (WHERE epoch_us(receive_time) - epoch_us(publish_time) > 60000000) AS late,
+       max((epoch_us(receive_time) - epoch_us(publish_time)) / 1e6) AS max_lag_seconds
+FROM broker_messages
+GROUP BY 1, 2
+"""
+
+DELIVERY_LAG_PERCENTILES_SQL = """
+WITH lags AS (
+  SELECT subscription, CAST(timezone('UTC', publish_time) AS DATE) AS day,
+         (epoch_us(receive_time) - epoch_us(publish_time)) / 1e6 AS lag
+  FROM broker_messages),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY subscription, day ORDER BY lag) AS i,
+         count(*) OVER (PARTITION BY subscription, day) AS n
+  FROM lags)
+SELECT subscription, day, n,
+       max(lag) FILTER (WHERE i = (n * 50 + 99) // 100) AS p50,
+       max(lag) FILTER (WHERE i = (n * 90 + 99) // 100) AS p90,
+       max(lag) FILTER (WHERE i = (n * 99 + 99) // 100) AS p99
+FROM ranked
+GROUP BY subscription, day, n
+"""
+
+MONITOR_COVERAGE_SQL = """
+WITH traffic AS (SELECT subscription, count(*) AS deliveries FROM broker_messages GROUP BY 1),
+     jobs AS (SELECT subscription, count(*) AS jobs,
+                     count(*) FILTER (WHERE channel IS NULL) AS silent_channels
+              FROM monitor_jobs GROUP BY 1)
+SELECT COALESCE(t.subscription, j.subscription) AS subscription, COALESCE(j.jobs, 0) AS jobs,
+       COALESCE(t.deliveries, 0) AS deliveries, COALESCE(j.silent_channels, 0) AS silent_channels
+FROM traffic t FULL OUTER JOIN jobs j ON t.subscription = j.subscription
+"""

@@ -80,3 +80,29 @@ def feed_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
              "deliveries", "lines", "blank")
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+BATCH_OR_STREAM_BOUNDED_SQL = """
+SELECT CAST(CASE WHEN score IS NULL THEN json_object('id', id)
+                 ELSE json_object('id', id, 'score', score) END AS VARCHAR) AS value
+FROM stories
+"""
+
+BATCH_OR_STREAM_UNBOUNDED_SQL = "SELECT line AS value FROM text_feed"
+
+STREAM_MESSAGES_READ_SQL = """
+SELECT message_id, payload, timezone('UTC', publish_time) AS event_time FROM broker_messages
+"""
+
+FEED_WINDOW_COUNTS_SQL = """
+SELECT window_start, window_start + INTERVAL '10 seconds' AS window_end, count(*) AS deliveries,
+       count(DISTINCT line_id) AS lines,
+       count(*) FILTER (WHERE trim(line, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) = '')
+           AS blank
+FROM (SELECT *, time_bucket(INTERVAL '10 seconds', timezone('UTC', publish_time),
+                            TIMESTAMP '1970-01-01') AS window_start
+      FROM text_feed) AS f
+GROUP BY window_start
+"""
