@@ -138,3 +138,33 @@ def test_late_data_is_dropped_from_counts(spark, scratch):
     append_parquet(counts, f"{scratch}/out", f"{scratch}/cp")
     got = sorted((r.window_start.second, r.n) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [(0, 3), (20, 3)]
+
+
+def test_dead_letter_ingest_per_job_stream(spark, case):
+    from ingestkit.plans import monitoring
+    from ingestkit.streaming import jobs
+
+    folder, msgs = case
+    last = msgs.groupby("subscription").publish_time.max().reset_index()
+    last["limit"] = pd.to_datetime(last.publish_time, utc=True).dt.tz_localize(None) - pd.Timedelta(seconds=60)
+    limits = spark.createDataFrame(last[["subscription", "limit"]])
+    configs = spark.read.parquet(f"{folder}/monitor_jobs.parquet").select("job_name", "subscription")
+    batch = monitoring.dead_letter_ingest_per_job(spark, folder)
+    want = batch.join(configs, "job_name").join(limits, "subscription").where(
+        F.col("window_end") <= F.col("limit")).drop("subscription", "limit")
+    got = jobs.dead_letter_ingest_per_job_stream(spark, folder)
+    assert spark_rows(got) == spark_rows(want, got.columns)
+
+
+def test_single_job_stream_matches_keyed_monitor(spark, data_root, scratch):
+    from ingestkit.streaming import jobs
+
+    folder = f"{data_root}/sf0.01"
+    job = {"job_name": "dl-edge-losor-11", "subscription": "edge-losor-11-sub",
+           "window_seconds": 10, "max_errors": 1, "channel": "#alerts-edge"}
+    jobs.monitor_job(spark, folder, job, scratch)
+    alone = spark.read.parquet(f"{scratch}/alerts").where(F.col("job_name") == job["job_name"])
+    keyed = jobs.dead_letter_ingest_per_job_stream(spark, folder).where(
+        F.col("job_name") == job["job_name"])
+    cols = ["window_start", "window_end", "error_count", "max_errors", "channel"]
+    assert spark_rows(alone, cols) == spark_rows(keyed, cols)
