@@ -23,6 +23,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ingestkit.session import shared_dir
+
 STANDIN_RESULT = "Results"
 
 
@@ -32,12 +34,49 @@ def check_batch_size(n: int) -> int:
     return n
 
 
-def numbered_batches(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str],
+def row_numbers(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                name: str = "_i") -> DataFrame:
+    """Add ``name``: the 0-based position of each row within its ``keys`` group in
+    ``order_by`` order, without sorting any group in a single task.
+
+    Rows are range-partitioned and sorted by ``keys`` then ``order_by``, so a large
+    group spans several partitions. Each (partition, group) segment is counted; a
+    running sum over the segments of a group, in partition order, gives each
+    segment's offset, and a row's position is its segment offset plus its place in
+    the segment. The segment table has at most one row per partition per group
+    boundary, so it stays small next to the data. The sorted rows are checkpointed
+    to the shared checkpoint folder (see ``ingestkit.session``).
+    """
+    cols = [*keys, *order_by]
+    parts = max(df.sparkSession.sparkContext.defaultParallelism,
+                int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols).withColumns({
+        "_part": F.spark_partition_id(),
+        "_seq": F.monotonically_increasing_id(),
+    })
+    # Positions depend on where rows land, so both uses below must read one
+    # materialised copy: a second evaluation could place rows differently.
+    shared_dir(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
+    segments = ranged.groupBy(*keys, "_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = ranged.join(segments.select(*keys, "_part", "_offset", "_first"), [*keys, "_part"])
+    return numbered.withColumn(
+        name, F.col("_offset") + F.col("_seq") - F.col("_first")
+    ).drop("_part", "_seq", "_offset", "_first")
+
+
+def numbered_batches(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                      value: str, n: int) -> DataFrame:
-    """``keys, batch_no, items``: consecutive batches of ``n`` values per group, in order."""
+    """``keys, batch_no, items``: consecutive batches of ``n`` values per group, in order.
+
+    Only rows of one batch meet in one place, so no list holds more than ``n`` items
+    and no group, however large, is sorted in one task.
+    """
     check_batch_size(n)
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    numbered = df.withColumn("_i", F.row_number().over(w) - 1)
+    numbered = row_numbers(df, keys, order_by)
     batches = numbered.groupBy(*keys, F.floor(F.col("_i") / F.lit(n)).cast("bigint").alias("batch_no"))
     return batches.agg(
         F.sort_array(F.collect_list(F.struct(F.col("_i"), F.col(value).alias("v")))).alias("_s")

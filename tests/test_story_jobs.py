@@ -189,3 +189,18 @@ def test_feed_window_counts(spark, case):
                                             blank=("blank", "sum")).reset_index()
     want["window_end"] = want.window_start + pd.Timedelta(seconds=10)
     assert_same(switch.feed_window_counts(spark, folder), want)
+
+
+def test_row_numbers_split_a_hot_group(spark):
+    from ingestkit.operators.batching import row_numbers
+
+    rows = [("hot", i) for i in range(5000)] + [(f"k{i % 7}", i) for i in range(700)]
+    df = spark.createDataFrame(rows, "g string, v bigint").repartition(5)
+    out = row_numbers(df, ["g"], ["v"]).collect()
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.g, []).append((r.v, r._i))
+    for g, pairs in by_group.items():
+        pairs.sort()
+        assert [i for _, i in pairs] == list(range(len(pairs))), g
+    assert len(out) == len(rows)
