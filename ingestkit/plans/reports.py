@@ -201,3 +201,25 @@ SELECT COALESCE(t.subscription, j.subscription) AS subscription, COALESCE(j.jobs
        COALESCE(t.deliveries, 0) AS deliveries, COALESCE(j.silent_channels, 0) AS silent_channels
 FROM traffic t FULL OUTER JOIN jobs j ON t.subscription = j.subscription
 """
+
+
+def redelivery_overhead_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscription and UTC day of publish time: deliveries beyond the first of each
+    message, and the payload bytes those extra deliveries carried.
+
+    Counted per (subscription, day, message) first, so the shuffle keys on the message
+    id and a busy subscription spreads over many tasks.
+    """
+    m = read_table(spark, folder, "broker_messages")
+    per_message = m.groupBy("subscription", utc_day(F.col("publish_time")).alias("day"),
+                            "message_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("bytes"),
+        F.min(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("first_bytes"),
+    )
+    return per_message.groupBy("subscription", "day").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum("n").alias("deliveries"),
+        F.sum(F.col("n") - 1).alias("extra_deliveries"),
+        F.sum(F.col("bytes") - F.col("first_bytes")).alias("extra_bytes"),
+    )

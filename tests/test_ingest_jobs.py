@@ -473,3 +473,17 @@ def test_watermark_delay_tradeoff(spark, case):
     assert_same(got, want)
     dropped = [r.dropped for r in got.orderBy("delay_seconds").collect()]
     assert dropped == sorted(dropped, reverse=True)
+
+
+def test_redelivery_overhead_daily(spark, case):
+    folder, msgs = case
+    rows = msgs.assign(day=brute.utc_date(msgs.publish_time),
+                       size=msgs.payload.map(lambda p: 0 if p is None else len(p)))
+    per = rows.groupby(["subscription", "day", "message_id"]).agg(
+        n=("size", "size"), total=("size", "sum"), first=("size", "min")).reset_index()
+    per["extra"] = per.n - 1
+    per["extra_b"] = per.total - per["first"]
+    want = per.groupby(["subscription", "day"]).agg(
+        messages=("n", "size"), deliveries=("n", "sum"), extra_deliveries=("extra", "sum"),
+        extra_bytes=("extra_b", "sum")).reset_index()
+    assert_same(reports.redelivery_overhead_daily(spark, folder), want)
