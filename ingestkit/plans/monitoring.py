@@ -47,15 +47,19 @@ def ingest_all_jobs(classified: DataFrame, jobs: DataFrame, root: str) -> DataFr
     """Write each job's news and dead letters to its own tables and all alerts to one table.
 
     Tables are folders ``<root>/news/news_table=<name>`` and
-    ``<root>/errors/errors_table=<name>``; each written in one partitioned pass.
+    ``<root>/errors/errors_table=<name>``; each written in one partitioned pass. The
+    rebalance hint lets adaptive execution give each table a few well-sized files,
+    splitting a busy table over several tasks, instead of one file per task per table.
     """
     spark = classified.sparkSession
     news_targets = jobs.select("subscription", "news_table").distinct()
     error_targets = jobs.select("subscription", "errors_table").distinct()
-    write_table(dl.decoded(classified).join(news_targets, "subscription"), f"{root}/news",
+    write_table(dl.decoded(classified).join(news_targets, "subscription").hint("rebalance", "news_table"),
+                f"{root}/news",
                 T.StructType(dl.NEWS_TABLE.fields + [T.StructField("news_table", T.StringType())]),
                 partition_by=["news_table"])
-    write_table(dl.error_records(classified).join(error_targets, "subscription"), f"{root}/errors",
+    write_table(dl.error_records(classified).join(error_targets, "subscription")
+                .hint("rebalance", "errors_table"), f"{root}/errors",
                 T.StructType(dl.DEAD_LETTER_TABLE.fields
                              + [T.StructField("errors_table", T.StringType())]),
                 partition_by=["errors_table"])

@@ -22,7 +22,7 @@ from ingestkit.plans.ingest import ALERTS_TABLE, MESSAGE_COLUMNS
 from ingestkit.session import run_dir
 from ingestkit.sinks.tables import conform, nullable, read_table
 from ingestkit.sources.streams import stream_table
-from ingestkit.streaming.runner import append_parquet, drain
+from ingestkit.streaming.runner import append_parquet, drain, run_batches
 
 log = logging.getLogger(__name__)
 
@@ -71,21 +71,28 @@ def store_alerts(alerts_path: str, notify=None):
 
 def ingest_stream(stream: DataFrame, root: str, job_name: str, channel: str | None = None,
                   window_seconds: int = 10, max_errors: int = 0, delay: str = DEFAULT_DELAY,
-                  notify=None) -> None:
-    """Run the writer and the monitor over ``stream`` until the available input is done.
+                  notify=None, stop_after: int | None = None) -> None:
+    """Run the writer and the monitor over ``stream`` until the available input is done
+    (or, with ``stop_after``, stop each query after that many micro-batches).
 
     Tables: ``root/news``, ``root/dead_letters``, ``root/alerts``; checkpoints under
     ``root/_checkpoints``. Rerunning with the same root resumes from the checkpoints.
     """
     if not job_name:
         raise ValueError("job_name is required")
-    writer = stream.writeStream.foreachBatch(store_batch(f"{root}/news", f"{root}/dead_letters"))
-    drain(writer, f"{root}/_checkpoints/writer")
+
+    def run(writer, checkpoint):
+        if stop_after:
+            run_batches(writer, checkpoint, stop_after)
+        else:
+            drain(writer, checkpoint)
+
+    run(stream.writeStream.foreachBatch(store_batch(f"{root}/news", f"{root}/dead_letters")),
+        f"{root}/_checkpoints/writer")
     counts = closed_error_counts(stream, delay, window_seconds)
     alerts = alert_records(breaches(counts, max_errors), job_name, channel, max_errors)
-    monitor = alerts.writeStream.outputMode("append").foreachBatch(
-        store_alerts(f"{root}/alerts", notify))
-    drain(monitor, f"{root}/_checkpoints/monitor")
+    run(alerts.writeStream.outputMode("append").foreachBatch(store_alerts(f"{root}/alerts", notify)),
+        f"{root}/_checkpoints/monitor")
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -121,11 +128,11 @@ def dead_letter_ingest_stream(spark: SparkSession, folder: str, job_name: str =
 
 
 def dead_letter_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the streaming job after its first run, restart it from the same checkpoints,
-    and list where every delivery ended up."""
+    """Stop the streaming job after its first micro-batch, restart it from the same
+    checkpoints, let it finish, and list where every delivery ended up."""
     root = run_dir(spark, "dead-letter-restart")
-    for _ in range(2):
-        ingest_stream(message_stream(spark, folder), root, "dead-letter-ingest")
+    ingest_stream(message_stream(spark, folder), root, "dead-letter-ingest", stop_after=1)
+    ingest_stream(message_stream(spark, folder), root, "dead-letter-ingest")
     news = read_table(spark, f"{root}/news", dl.NEWS_TABLE).select(
         "message_id", "receive_time", F.lit("news").alias("destination"))
     dead = read_table(spark, f"{root}/dead_letters", dl.DEAD_LETTER_TABLE).select(

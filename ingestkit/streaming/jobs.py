@@ -56,10 +56,12 @@ def route_batch(jobs: DataFrame, root: str):
 
         classified = dl.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            news = dl.decoded(classified).join(news_targets, "subscription")
+            news = dl.decoded(classified).join(news_targets, "subscription").hint(
+                "rebalance", "news_table")
             conform(news, nullable(NEWS_TARGETS)).write.mode("overwrite").partitionBy(
                 "news_table").parquet(f"{root}/news/epoch={epoch_id}")
-            errors = dl.error_records(classified).join(error_targets, "subscription")
+            errors = dl.error_records(classified).join(error_targets, "subscription").hint(
+                "rebalance", "errors_table")
             conform(errors, nullable(ERROR_TARGETS)).write.mode("overwrite").partitionBy(
                 "errors_table").parquet(f"{root}/errors/epoch={epoch_id}")
         finally:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +21,27 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def run_batches(writer: DataStreamWriter, checkpoint: str, batches: int = 1,
+                timeout_seconds: float = 600.0) -> StreamingQuery:
+    """Run until ``batches`` micro-batches have completed, then stop the query.
+
+    The checkpoint keeps the progress, so starting the same query again resumes
+    after the last completed batch.
+    """
+    query = writer.option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start()
+    deadline = time.monotonic() + timeout_seconds
+    while query.isActive and time.monotonic() < deadline:
+        done = {p["batchId"] for p in query.recentProgress}
+        if len(done) >= batches:
+            break
+        time.sleep(0.2)
+    query.stop()
+    error = query.exception()
+    if error is not None:
+        raise RuntimeError(f"streaming query failed: {error}")
+    return query
+
+
 def epoch_writer(path: str, fmt: str = "parquet"):
     """A ``foreachBatch`` function writing each micro-batch to ``path/epoch=<id>``."""
 

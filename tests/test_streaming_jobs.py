@@ -168,3 +168,16 @@ def test_single_job_stream_matches_keyed_monitor(spark, data_root, scratch):
         F.col("job_name") == job["job_name"])
     cols = ["window_start", "window_end", "error_count", "max_errors", "channel"]
     assert spark_rows(alone, cols) == spark_rows(keyed, cols)
+
+
+def test_restart_mid_stream_matches_uninterrupted_run(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.01"
+    sdl.ingest_stream(sdl.message_stream(spark, folder), f"{scratch}/a", "j", stop_after=1)
+    partial = spark.read.parquet(f"{scratch}/a/alerts").count() if os.path.exists(
+        f"{scratch}/a/alerts") else 0
+    sdl.ingest_stream(sdl.message_stream(spark, folder), f"{scratch}/a", "j")
+    sdl.ingest_stream(sdl.message_stream(spark, folder), f"{scratch}/b", "j")
+    cols = ["window_start", "window_end", "error_count"]
+    resumed = spark_rows(sdl.read_alerts(spark, f"{scratch}/a"), cols)
+    assert resumed == spark_rows(sdl.read_alerts(spark, f"{scratch}/b"), cols)
+    assert partial < len(resumed)
