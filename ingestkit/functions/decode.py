@@ -126,7 +126,8 @@ def decode_frame(df: DataFrame, payload: str, schema: T.StructType = NEWS_SCHEMA
     fields = {f.name: _field_value(F.col(tmp[f.name][0]), F.col(tmp[f.name][1]), f)
               for f in schema.fields}
     bad_field = F.coalesce(*[F.when(bad, F.lit(name)) for name, (_, bad) in fields.items()])
-    unknown = F.get(F.filter(F.json_object_keys(F.col(text_col)), lambda k: ~k.isin(*names)), 0)
+    known = F.array(*[F.lit(n) for n in names])
+    unknown = F.get(F.array_except(F.json_object_keys(F.col(text_col)), known), 0)
     staged = staged.withColumn(keys_col, F.when(F.col(flag_object), unknown))
 
     error_class = (
