@@ -35,13 +35,30 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when a write job has committed ``folder`` (its ``_SUCCESS`` marker exists)."""
     try:
-        df = spark.read.schema(nullable(schema)).parquet(path)
-        df.limit(1).count()
-        return df
+        spark.read.format("binaryFile").load(f"{folder}/_SUCCESS")
+        return True
     except AnalysisException:
-        return None
+        return False
+
+
+def write_once(df: DataFrame, folder: str, fmt: str = "parquet",
+               partition_by: Sequence[str] = ()) -> bool:
+    """Write ``df`` to ``folder`` unless an earlier attempt already committed it.
+
+    A micro-batch replayed after a failure finds its folder committed and writes
+    nothing; an attempt that failed before committing left only hidden temporary
+    files, so nothing is ever removed. Returns whether rows were written.
+    """
+    if committed(df.sparkSession, folder):
+        return False
+    writer = df.write.mode("append").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(folder)
+    return True
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -54,20 +71,32 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The newest committed ``version=<n>`` folder of a versioned table, if any."""
+    try:
+        versions = spark.read.parquet(path).select("version")
+    except AnalysisException:
+        return None
+    if "version" not in versions.columns:
+        return None
+    return versions.agg(F.max("version")).first()[0]
+
+
 def upsert_table(spark: SparkSession, updates: DataFrame, path: str, schema: T.StructType,
                  keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Merge ``updates`` into the table at ``path`` by ``keys``; the latest row wins.
+    """Merge ``updates`` into the versioned table at ``path`` by ``keys``; return it.
 
-    Rows are ranked by ``order_by`` (descending) and, on a tie, incoming rows beat
-    stored ones. Merging the same input twice changes nothing. The merged table is checkpointed
-    to the shared checkpoint folder before it replaces the old files, so the
-    overwrite never reads from the files it is replacing.
+    Each merge writes a new ``path/version=<n>`` folder from the newest version and
+    the updates; readers take the newest version. Rows are ranked by ``order_by``
+    (descending) and, on a tie, incoming rows beat stored ones, so merging the same
+    input twice changes nothing. Older versions stay until the owner expires them.
     """
-    current = read_if_exists(spark, path, schema)
+    current = latest_version(spark, path)
     incoming = conform(updates, nullable(schema)).withColumn("_incoming", F.lit(1))
     if current is not None:
-        incoming = current.withColumn("_incoming", F.lit(0)).unionByName(incoming)
+        stored = read_table(spark, f"{path}/version={current}", schema)
+        incoming = stored.withColumn("_incoming", F.lit(0)).unionByName(incoming)
     merged = latest_per_key(incoming, keys, [*order_by, "_incoming"]).drop("_incoming")
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return read_table(spark, path, schema)
+    target = f"{path}/version={0 if current is None else current + 1}"
+    merged.write.mode("errorifexists").parquet(target)
+    return read_table(spark, target, schema)

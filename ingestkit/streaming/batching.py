@@ -16,7 +16,7 @@ from ingestkit.functions.records import format_line
 from ingestkit.operators import deadletter as dl
 from ingestkit.operators.batching import batch_predict, check_batch_size, chunk, ordered_list
 from ingestkit.session import run_dir
-from ingestkit.sinks.text import write_text
+from ingestkit.sinks.tables import write_once
 from ingestkit.sources.streams import stream_table
 from ingestkit.streaming.deadletter import DEFAULT_DELAY, message_stream, store_batch
 from ingestkit.streaming.runner import drain
@@ -48,9 +48,9 @@ def score_closed_windows(lists: DataFrame, root: str, keys=(), batch_size: int =
     def write(batch: DataFrame, epoch_id: int) -> None:
         scored = batch_predict(chunk(batch, "items", batch_size, keep=keep), make_model)
         target = f"{root}/batches/epoch={epoch_id}"
-        scored.write.mode("overwrite").parquet(target)
-        stored = batch.sparkSession.read.parquet(target)
-        write_text(stored, f"{root}/results/epoch={epoch_id}", "result", mode="overwrite")
+        write_once(scored, target)
+        stored = batch.sparkSession.read.parquet(target).select(F.col("result").alias("value"))
+        write_once(stored, f"{root}/results/epoch={epoch_id}", fmt="text")
 
     drain(lists.writeStream.outputMode("append").foreachBatch(write), f"{root}/_checkpoint")
     return lists.sparkSession.read.parquet(f"{root}/batches").select(

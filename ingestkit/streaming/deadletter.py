@@ -20,7 +20,7 @@ from ingestkit.operators.alerts import alert_records, breaches, notify_each
 from ingestkit.operators.windows import window_count
 from ingestkit.plans.ingest import ALERTS_TABLE, MESSAGE_COLUMNS
 from ingestkit.session import run_dir
-from ingestkit.sinks.tables import conform, nullable, read_table
+from ingestkit.sinks.tables import conform, nullable, read_table, write_once
 from ingestkit.sources.streams import stream_table
 from ingestkit.streaming.runner import append_parquet, drain, run_batches
 
@@ -50,10 +50,10 @@ def store_batch(news_path: str, errors_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         classified = dl.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            conform(dl.decoded(classified), nullable(dl.NEWS_TABLE)).write.mode("overwrite").parquet(
-                f"{news_path}/epoch={epoch_id}")
-            conform(dl.error_records(classified), nullable(dl.DEAD_LETTER_TABLE)).write.mode(
-                "overwrite").parquet(f"{errors_path}/epoch={epoch_id}")
+            write_once(conform(dl.decoded(classified), nullable(dl.NEWS_TABLE)),
+                       f"{news_path}/epoch={epoch_id}")
+            write_once(conform(dl.error_records(classified), nullable(dl.DEAD_LETTER_TABLE)),
+                       f"{errors_path}/epoch={epoch_id}")
         finally:
             classified.unpersist()
 
@@ -63,8 +63,8 @@ def store_batch(news_path: str, errors_path: str):
 def store_alerts(alerts_path: str, notify=None):
     def write(batch: DataFrame, epoch_id: int) -> None:
         target = f"{alerts_path}/epoch={epoch_id}"
-        conform(batch, nullable(ALERTS_TABLE)).write.mode("overwrite").parquet(target)
-        notify_each(batch.sparkSession.read.parquet(target), notify)
+        if write_once(conform(batch, nullable(ALERTS_TABLE)), target):
+            notify_each(batch.sparkSession.read.parquet(target), notify)
 
     return write
 

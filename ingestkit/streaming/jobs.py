@@ -34,7 +34,7 @@ from ingestkit.operators import deadletter as dl
 from ingestkit.operators.alerts import ALERT_COLOR, ALERT_TITLE, alert_records, breaches
 from ingestkit.plans.monitoring import JOB_ALERTS_TABLE
 from ingestkit.session import run_dir
-from ingestkit.sinks.tables import conform, nullable, read_table
+from ingestkit.sinks.tables import conform, nullable, read_table, write_once
 from ingestkit.sources.tables import read_table as read_input
 from ingestkit.streaming.deadletter import DEFAULT_DELAY, closed_error_counts, message_stream
 from ingestkit.streaming.runner import drain, epoch_writer
@@ -58,12 +58,12 @@ def route_batch(jobs: DataFrame, root: str):
         try:
             news = dl.decoded(classified).join(news_targets, "subscription").hint(
                 "rebalance", "news_table")
-            conform(news, nullable(NEWS_TARGETS)).write.mode("overwrite").partitionBy(
-                "news_table").parquet(f"{root}/news/epoch={epoch_id}")
+            write_once(conform(news, nullable(NEWS_TARGETS)), f"{root}/news/epoch={epoch_id}",
+                       partition_by=["news_table"])
             errors = dl.error_records(classified).join(error_targets, "subscription").hint(
                 "rebalance", "errors_table")
-            conform(errors, nullable(ERROR_TARGETS)).write.mode("overwrite").partitionBy(
-                "errors_table").parquet(f"{root}/errors/epoch={epoch_id}")
+            write_once(conform(errors, nullable(ERROR_TARGETS)), f"{root}/errors/epoch={epoch_id}",
+                       partition_by=["errors_table"])
         finally:
             classified.unpersist()
 
@@ -81,7 +81,7 @@ def monitor_job(spark: SparkSession, folder: str, job: dict, root: str,
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         out = conform(batch, nullable(JOB_ALERTS_TABLE)).drop("job_name")
-        out.write.mode("overwrite").parquet(f"{target}/epoch={epoch_id}")
+        write_once(out, f"{target}/epoch={epoch_id}")
 
     drain(alerts.writeStream.outputMode("append").foreachBatch(write),
           f"{root}/_checkpoints/job_name={job['job_name']}")

@@ -8,6 +8,8 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ingestkit.sinks.tables import write_once
+
 log = logging.getLogger(__name__)
 
 
@@ -43,10 +45,10 @@ def run_batches(writer: DataStreamWriter, checkpoint: str, batches: int = 1,
 
 
 def epoch_writer(path: str, fmt: str = "parquet"):
-    """A ``foreachBatch`` function writing each micro-batch to ``path/epoch=<id>``."""
+    """A ``foreachBatch`` function writing each micro-batch once to ``path/epoch=<id>``."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/epoch={epoch_id}")
+        write_once(batch, f"{path}/epoch={epoch_id}", fmt)
 
     return write
 
