@@ -2,8 +2,6 @@ import collections
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ingestkit.operators.deadletter import classify
 from ingestkit.plans import ingest

@@ -70,12 +70,10 @@ def test_hourly_error_alerts(spark, case):
 
 def test_dead_letter_ingest(spark, case):
     folder, msgs = case
-    seen = []
     got = ingest.dead_letter_ingest(spark, folder, job_name="job", channel="#c")
     want = window_counts(failures(msgs), 10).assign(
         title="High Error rate", color="danger", channel="#c", job_name="job", max_errors=0)
     assert_same(got, want)
-    assert seen == []
 
 
 def test_ingest_writes_every_row_once(spark, case, scratch):
@@ -83,10 +81,8 @@ def test_ingest_writes_every_row_once(spark, case, scratch):
     from ingestkit.operators.deadletter import DEAD_LETTER_TABLE, NEWS_TABLE
     from ingestkit.sinks.tables import read_table
 
-    calls = []
     alerts = ingest.ingest(ingest.messages(spark, folder), f"{scratch}/n", f"{scratch}/d",
-                           f"{scratch}/a", job_name="j", channel=None, max_errors=3,
-                           notify=lambda row: calls.append(row))
+                           f"{scratch}/a", job_name="j", channel=None, max_errors=3)
     news_rows = read_table(spark, f"{scratch}/n", NEWS_TABLE).count()
     dead_rows = read_table(spark, f"{scratch}/d", DEAD_LETTER_TABLE).count()
     assert news_rows + dead_rows == len(msgs)
