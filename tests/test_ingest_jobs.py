@@ -483,3 +483,19 @@ def test_redelivery_overhead_daily(spark, case):
         messages=("n", "size"), deliveries=("n", "sum"), extra_deliveries=("extra", "sum"),
         extra_bytes=("extra_b", "sum")).reset_index()
     assert_same(reports.redelivery_overhead_daily(spark, folder), want)
+
+
+def test_notify_gets_every_alert(spark, data_root, scratch, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    sent = str(tmp_path)
+
+    def notify(alert):
+        name = alert["window_start"].strftime("%Y%m%d%H%M%S")
+        with open(f"{sent}/{name}.txt", "w") as out:
+            out.write(str(alert["error_count"]))
+
+    alerts = ingest.ingest(ingest.messages(spark, folder), f"{scratch}/n", f"{scratch}/d",
+                           f"{scratch}/a", job_name="j", max_errors=2, notify=notify)
+    import os
+
+    assert len(os.listdir(sent)) == alerts.count() > 0
