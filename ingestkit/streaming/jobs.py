@@ -37,7 +37,7 @@ from ingestkit.session import run_dir
 from ingestkit.sinks.tables import conform, nullable, read_table, write_once
 from ingestkit.sources.tables import read_table as read_input
 from ingestkit.streaming.deadletter import DEFAULT_DELAY, closed_error_counts, message_stream
-from ingestkit.streaming.runner import drain, epoch_writer
+from ingestkit.streaming.runner import drain, epoch_writer, state_partitions
 
 log = logging.getLogger(__name__)
 
@@ -71,8 +71,12 @@ def route_batch(jobs: DataFrame, root: str):
 
 
 def monitor_job(spark: SparkSession, folder: str, job: dict, root: str,
-                delay: str = DEFAULT_DELAY) -> None:
-    """Run one job's monitor: its subscription, window length, limit and channel."""
+                partitions: int | None = None, delay: str = DEFAULT_DELAY) -> None:
+    """Run one job's monitor: its subscription, window length, limit and channel.
+
+    ``partitions`` sets the state partitions of a new checkpoint; pass 0 when the
+    caller has already set them for the session.
+    """
     stream = message_stream(spark, folder, subscription=job["subscription"])
     counts = closed_error_counts(stream, delay, int(job["window_seconds"]))
     alerts = alert_records(breaches(counts, int(job["max_errors"])), job["job_name"],
@@ -83,29 +87,32 @@ def monitor_job(spark: SparkSession, folder: str, job: dict, root: str,
         out = conform(batch, nullable(JOB_ALERTS_TABLE)).drop("job_name")
         write_once(out, f"{target}/epoch={epoch_id}")
 
-    drain(alerts.writeStream.outputMode("append").foreachBatch(write),
-          f"{root}/_checkpoints/job_name={job['job_name']}")
+    writer = alerts.writeStream.outputMode("append").foreachBatch(write).option(
+        "checkpointLocation", f"{root}/_checkpoints/job_name={job['job_name']}")
+    if partitions == 0:
+        query = writer.trigger(availableNow=True).start()
+    else:
+        with state_partitions(spark, partitions):
+            query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"monitor of {job['job_name']} failed: {query.exception()}")
 
 
 def run_all_jobs(spark: SparkSession, folder: str, root: str, parallel: int = 16,
-                 state_partitions: int = 2) -> DataFrame:
+                 partitions: int = 2) -> DataFrame:
     """Run the shared writer and one monitor stream per configured job; return all alerts.
 
     A monitor's state is one small count per open window of one subscription, so
-    its stateful step needs only ``state_partitions`` partitions; the number is fixed
-    in each new checkpoint when the monitor first starts.
+    its stateful step needs only ``partitions`` partitions; the number is fixed in
+    each new checkpoint when the monitor first starts.
     """
     jobs = read_input(spark, folder, "monitor_jobs")
     drain(message_stream(spark, folder).writeStream.foreachBatch(route_batch(jobs, root)),
           f"{root}/_checkpoints/writer")
     configs = [r.asDict() for r in jobs.collect()]
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            list(pool.map(lambda job: monitor_job(spark, folder, job, root), configs))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    with state_partitions(spark, partitions), ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(lambda job: monitor_job(spark, folder, job, root, 0), configs))
     return read_table(spark, f"{root}/alerts", JOB_ALERTS_TABLE.add("epoch", T.LongType()))
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import time
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ingestkit.sinks.tables import write_once
@@ -13,9 +14,42 @@ from ingestkit.sinks.tables import write_once
 log = logging.getLogger(__name__)
 
 
+STATE_PARTITIONS_CONF = "ingestkit.streaming.statePartitions"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start streaming queries with ``partitions`` shuffle (and state-store) partitions.
+
+    A stateful query fixes its partition count in a new checkpoint when it starts,
+    and every micro-batch commits one state store per partition. The count follows
+    ``ingestkit.streaming.statePartitions`` when set, else the cluster's cores, rather
+    than the session's batch setting. A query copies the session settings when it
+    starts, so the previous value is restored right after.
+    """
+    wanted = partitions or int(spark.conf.get(STATE_PARTITIONS_CONF, "0") or 0) \
+        or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    with state_partitions(spark):
+        return writer.start()
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop; raise if the query failed."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    spark = _session()
+    query = _start(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True), spark)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -30,7 +64,9 @@ def run_batches(writer: DataStreamWriter, checkpoint: str, batches: int = 1,
     The checkpoint keeps the progress, so starting the same query again resumes
     after the last completed batch.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start()
+    spark = _session()
+    query = _start(writer.option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds"),
+                   spark)
     deadline = time.monotonic() + timeout_seconds
     while query.isActive and time.monotonic() < deadline:
         done = {p["batchId"] for p in query.recentProgress}
