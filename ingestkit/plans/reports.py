@@ -14,6 +14,7 @@ from ingestkit.functions.decode import TYPE_MISMATCH, UNKNOWN_FIELD
 from ingestkit.functions.timewindows import hour_start, seconds_between, utc_day
 from ingestkit.operators import deadletter as dl
 from ingestkit.operators.quantiles import approx_percentiles, nearest_rank
+from ingestkit.operators.sequences import prior_max
 from ingestkit.plans.ingest import classified_messages, error_counts
 from ingestkit.sources.tables import read_table
 
@@ -223,3 +224,16 @@ def redelivery_overhead_daily(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.col("n") - 1).alias("extra_deliveries"),
         F.sum(F.col("bytes") - F.col("first_bytes")).alias("extra_bytes"),
     )
+
+
+def ordering_key_out_of_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ordering key and UTC day of arrival: deliveries, and those received after a
+    later-published message of the same key (publish time below the largest publish
+    time of the key's earlier arrivals), to check that ordered subscriptions keep order."""
+    m = read_table(spark, folder, "broker_messages").where(F.col("ordering_key").isNotNull()).select(
+        "ordering_key", "receive_time", F.unix_micros("publish_time").alias("pub"))
+    seen = prior_max(m, ["ordering_key"], "receive_time", "pub")
+    return seen.groupBy("ordering_key", utc_day(F.col("receive_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("pub") < F.col("prior_max")).alias("out_of_order"),
+    )

@@ -499,3 +499,41 @@ def test_notify_gets_every_alert(spark, data_root, scratch, tmp_path):
     import os
 
     assert len(os.listdir(sent)) == alerts.count() > 0
+
+
+def test_ordering_key_out_of_order(spark, case):
+    folder, msgs = case
+    rows = msgs[msgs.ordering_key.notna()].copy()
+    rows["pub"] = brute.micros(rows.publish_time)
+    rows["rt"] = brute.micros(rows.receive_time)
+    rows["day"] = brute.utc_date(rows.receive_time)
+    late = []
+    for _, g in rows.groupby("ordering_key"):
+        by_time = g.groupby("rt").pub.max().sort_index()
+        prior = by_time.cummax().shift(1)
+        p = g.rt.map(prior)
+        late.append(g.assign(ooo=(g.pub < p).fillna(False)))
+    rows = pd.concat(late)
+    want = rows.groupby(["ordering_key", "day"]).agg(
+        deliveries=("pub", "size"), out_of_order=("ooo", "sum")).reset_index()
+    assert_same(reports.ordering_key_out_of_order(spark, folder), want)
+
+
+def test_prior_max_spans_partitions(spark):
+    from ingestkit.operators.sequences import prior_max
+
+    # Made-up rows: one hot key with many arrivals, a few small keys, and ties in time.
+    rows = [("hot", i // 2, (i * 7919) % 1000) for i in range(4000)] + [
+        (f"k{i % 3}", i, i % 5) for i in range(30)]
+    df = spark.createDataFrame(rows, "k string, t bigint, v bigint").repartition(6)
+    got = {(r.k, r.t, r.v): r.prior_max for r in prior_max(df, ["k"], "t", "v").collect()}
+    for k in {r[0] for r in rows}:
+        series = sorted((t, v) for kk, t, v in rows if kk == k)
+        best, by_t = None, {}
+        for t, v in series:
+            by_t.setdefault(t, []).append(v)
+        for t in sorted(by_t):
+            for v in by_t[t]:
+                assert got[(k, t, v)] == best, (k, t)
+            m = max(by_t[t])
+            best = m if best is None else max(best, m)
