@@ -7,7 +7,8 @@ from ingestkit.operators.deadletter import classify
 from ingestkit.plans import ingest
 from tests import brute
 
-# Payloads written for this test, covering each rule and the coercions.
+# Payloads made up for this test, deliberately malformed in places, covering each rule
+# and the coercions.
 CASES = [
     ('{"by":"a","score":1,"title":"t"}', None, ("a", 1, "t")),
     ('{"by":"a"}', None, ("a", None, None)),
@@ -73,6 +74,7 @@ def test_decode_cases(spark):
 
 
 def test_invalid_utf8_and_utf16(spark):
+    # Made-up corrupted payloads: a stray 0xFF byte and a UTF-16 body.
     bad = [(b'{"by":"\xff"}',), ('{"by":"a"}'.encode("utf-16"),)]
     assert [r.error_class for r in _run(spark, bad)] == ["INVALID_ENCODING"] * 2
 
