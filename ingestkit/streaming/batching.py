@@ -19,7 +19,7 @@ from ingestkit.session import run_dir
 from ingestkit.sinks.tables import write_once
 from ingestkit.sources.streams import stream_table
 from ingestkit.streaming.deadletter import DEFAULT_DELAY, message_stream, store_batch
-from ingestkit.streaming.runner import drain
+from ingestkit.streaming.runner import drain_all
 
 
 def closed_window_lists(stream: DataFrame, time_col: str, order: list[str], value: str,
@@ -40,8 +40,11 @@ def closed_window_lists(stream: DataFrame, time_col: str, order: list[str], valu
 
 
 def score_closed_windows(lists: DataFrame, root: str, keys=(), batch_size: int = 10,
-                         make_model: Callable | None = None) -> DataFrame:
-    """Cut closed windows into batches, score them and append rows and result text."""
+                         make_model: Callable | None = None, also=()) -> DataFrame:
+    """Cut closed windows into batches, score them and append rows and result text.
+
+    ``also`` holds further ``(writer, checkpoint)`` queries to run alongside.
+    """
     check_batch_size(batch_size)
     keep = [*keys, "window_start", "window_end"]
 
@@ -52,7 +55,8 @@ def score_closed_windows(lists: DataFrame, root: str, keys=(), batch_size: int =
         stored = batch.sparkSession.read.parquet(target).select(F.col("result").alias("value"))
         write_once(stored, f"{root}/results/epoch={epoch_id}", fmt="text")
 
-    drain(lists.writeStream.outputMode("append").foreachBatch(write), f"{root}/_checkpoint")
+    drain_all((lists.writeStream.outputMode("append").foreachBatch(write), f"{root}/_checkpoint"),
+              *also)
     return lists.sparkSession.read.parquet(f"{root}/batches").select(
         *keep, "batch_no", "items", "result")
 
@@ -77,11 +81,12 @@ def news_batch_predict_stream(spark: SparkSession, folder: str, batch_size: int
     per subscription and window as windows close (the watermark follows every row)."""
     root = run_dir(spark, "news-batch-stream")
     stream = message_stream(spark, folder)
-    drain(stream.writeStream.foreachBatch(store_batch(f"{root}/news", f"{root}/dead_letters")),
-          f"{root}/_checkpoints/writer")
+    writer = (stream.writeStream.foreachBatch(store_batch(f"{root}/news", f"{root}/dead_letters")),
+              f"{root}/_checkpoints/writer")
     watched = dl.classify(stream.withWatermark("publish_time", DEFAULT_DELAY))
     decoded = watched.withColumn("title", F.col(f"{dl.DECODE_COL}.value.title"))
     lists = closed_window_lists(decoded, "publish_time", ["message_id", "receive_time"], "title",
                                 keys=["subscription"], delay=None,
                                 where=dl.error_class().isNull())
-    return score_closed_windows(lists, root, keys=["subscription"], batch_size=batch_size)
+    return score_closed_windows(lists, root, keys=["subscription"], batch_size=batch_size,
+                                also=[writer])

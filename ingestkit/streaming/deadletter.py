@@ -22,7 +22,7 @@ from ingestkit.plans.ingest import ALERTS_TABLE, MESSAGE_COLUMNS
 from ingestkit.session import run_dir
 from ingestkit.sinks.tables import conform, nullable, read_table, write_once
 from ingestkit.sources.streams import stream_table
-from ingestkit.streaming.runner import append_parquet, drain, run_batches
+from ingestkit.streaming.runner import append_parquet, drain_all, run_batches
 
 log = logging.getLogger(__name__)
 
@@ -81,18 +81,17 @@ def ingest_stream(stream: DataFrame, root: str, job_name: str, channel: str | No
     if not job_name:
         raise ValueError("job_name is required")
 
-    def run(writer, checkpoint):
-        if stop_after:
-            run_batches(writer, checkpoint, stop_after)
-        else:
-            drain(writer, checkpoint)
-
-    run(stream.writeStream.foreachBatch(store_batch(f"{root}/news", f"{root}/dead_letters")),
-        f"{root}/_checkpoints/writer")
+    writer = (stream.writeStream.foreachBatch(store_batch(f"{root}/news", f"{root}/dead_letters")),
+              f"{root}/_checkpoints/writer")
     counts = closed_error_counts(stream, delay, window_seconds)
     alerts = alert_records(breaches(counts, max_errors), job_name, channel, max_errors)
-    run(alerts.writeStream.outputMode("append").foreachBatch(store_alerts(f"{root}/alerts", notify)),
-        f"{root}/_checkpoints/monitor")
+    monitor = (alerts.writeStream.outputMode("append").foreachBatch(
+        store_alerts(f"{root}/alerts", notify)), f"{root}/_checkpoints/monitor")
+    if stop_after:
+        for query, checkpoint in (writer, monitor):
+            run_batches(query, checkpoint, stop_after)
+    else:
+        drain_all(writer, monitor)
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:

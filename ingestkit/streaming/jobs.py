@@ -37,7 +37,7 @@ from ingestkit.session import run_dir
 from ingestkit.sinks.tables import conform, nullable, read_table, write_once
 from ingestkit.sources.tables import read_table as read_input
 from ingestkit.streaming.deadletter import DEFAULT_DELAY, closed_error_counts, message_stream
-from ingestkit.streaming.runner import drain, epoch_writer, state_partitions
+from ingestkit.streaming.runner import drain, drain_all, epoch_writer, state_partitions
 
 log = logging.getLogger(__name__)
 
@@ -203,11 +203,12 @@ def keyed_monitor(messages: DataFrame, jobs: DataFrame, delay_seconds: int = DEL
 def run_keyed(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Shared writer plus one keyed monitor for all configured jobs; returns the alerts."""
     jobs = read_input(spark, folder, "monitor_jobs")
-    drain(message_stream(spark, folder).writeStream.foreachBatch(route_batch(jobs, root)),
-          f"{root}/_checkpoints/writer")
     alerts = keyed_monitor(message_stream(spark, folder), jobs)
-    drain(alerts.writeStream.outputMode("append").foreachBatch(epoch_writer(f"{root}/alerts")),
-          f"{root}/_checkpoints/monitor")
+    drain_all(
+        (message_stream(spark, folder).writeStream.foreachBatch(route_batch(jobs, root)),
+         f"{root}/_checkpoints/writer"),
+        (alerts.writeStream.outputMode("append").foreachBatch(epoch_writer(f"{root}/alerts")),
+         f"{root}/_checkpoints/monitor"))
     return read_table(spark, f"{root}/alerts", JOB_ALERTS_TABLE)
 
 

@@ -46,6 +46,20 @@ def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
         return writer.start()
 
 
+def drain_all(*writers: tuple[DataStreamWriter, str]) -> list[StreamingQuery]:
+    """Start several ``(writer, checkpoint)`` queries together, process everything
+    available now in each, and wait for all; raise if any failed."""
+    spark = _session()
+    queries = [_start(w.option("checkpointLocation", cp).trigger(availableNow=True), spark)
+               for w, cp in writers]
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return queries
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop; raise if the query failed."""
     spark = _session()
