@@ -537,3 +537,24 @@ def test_prior_max_spans_partitions(spark):
                 assert got[(k, t, v)] == best, (k, t)
             m = max(by_t[t])
             best = m if best is None else max(best, m)
+
+
+def test_buckets_do_not_depend_on_session_zone(spark, data_root):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_root}/sf0.01"
+
+    def epoch_rows(df):
+        cols = [F.unix_micros(f.name).alias(f.name) if f.dataType.simpleString() == "timestamp"
+                else F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields]
+        return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
+
+    jobs = [reports.error_class_hourly, reports.late_arrivals_by_subscription,
+            monitoring.alerts_per_channel_daily, monitoring.stream_alert_timeline]
+    utc = [epoch_rows(job(spark, folder)) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [epoch_rows(job(spark, folder)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
