@@ -4,7 +4,8 @@ A window starts an incident when no window ends where it starts; that test is an
 equi-join. Each window then belongs to the latest incident start at or before it.
 That running maximum is computed per UTC day, and a per-day summary (one row per
 day, so bounded by the time span rather than the data) carries the latest start
-into the following days for incidents that cross midnight.
+into the following days for incidents that cross midnight, through the segmented
+scan of ``operators.sequences.prior_max``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestkit.functions.timewindows import utc_day
+from ingestkit.operators.sequences import prior_max
 
 
 def merge_adjacent(windows: DataFrame, count_col: str = "error_count") -> DataFrame:
@@ -30,8 +32,7 @@ def merge_adjacent(windows: DataFrame, count_col: str = "error_count") -> DataFr
     flagged = flagged.withColumn("_local", F.max("_start").over(in_day))
 
     days = flagged.groupBy("_day").agg(F.max("_start").alias("_last"))
-    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = days.select("_day", F.max("_last").over(before).alias("_carry"))
+    carry = prior_max(days, [], "_day", "_last", name="_carry").select("_day", "_carry")
 
     owned = flagged.join(carry, "_day").withColumn(
         "_incident", F.coalesce(F.col("_local"), F.col("_carry")))

@@ -8,16 +8,18 @@ batch's watermark, and a window is emitted by the first batch whose watermark
 reaches its end.
 
 The per-minute table has one row per minute with arrivals, so its size is set by
-the time span, not by the data volume; the running maximum over it is the only
-step that runs in one partition. Rows meet it through an equi-join on the minute.
+the time span, not by the data volume. Its running maximum is a segmented scan
+(``operators.sequences.prior_max``), and rows meet it through an equi-join on the
+minute.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestkit.functions.timewindows import bucket_start
+from ingestkit.operators.sequences import prior_max
 
 MICROS = 1_000_000
 
@@ -29,15 +31,11 @@ def batch_watermarks(rows: DataFrame, arrival: str = "receive_time",
     ``first_event_us`` and ``last_event_us`` (over all rows)."""
     minutes = rows.groupBy(bucket_start(F.col(arrival), 60).alias("batch_start")).agg(
         F.max(F.unix_micros(event)).alias("_max"), F.min(F.unix_micros(event)).alias("_min"))
-    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("batch_start").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    return minutes.select(
-        "batch_start",
-        F.max("_max").over(earlier).alias("prior_max_us"),
-        F.min("_min").over(everything).alias("first_event_us"),
-        F.max("_max").over(everything).alias("last_event_us"),
-    )
+    marks = prior_max(minutes, [], "batch_start", "_max", name="prior_max_us")
+    span = minutes.agg(F.min("_min").alias("first_event_us"), F.max("_max").alias("last_event_us"))
+    # One row of overall bounds, attached to every minute through a constant key.
+    return marks.withColumn("_one", F.lit(1)).join(span.withColumn("_one", F.lit(1)), "_one").select(
+        "batch_start", "prior_max_us", "first_event_us", "last_event_us")
 
 
 def with_slack(rows: DataFrame, marks: DataFrame, window_seconds: int = 10,
@@ -72,10 +70,9 @@ def emission_batches(marks: DataFrame, delay_seconds: int, window_seconds: int =
     """
     span = window_seconds * MICROS
     wm = F.col("prior_max_us") - F.lit(delay_seconds * MICROS)
-    order = Window.orderBy("batch_start")
     m = marks.where(F.col("prior_max_us").isNotNull()).select(
         "batch_start", wm.alias("_wm"), "first_event_us")
-    m = m.withColumn("_prev", F.lag("_wm").over(order))
+    m = prior_max(m, [], "batch_start", "_wm", name="_prev")
     low = F.coalesce(F.col("_prev") + F.lit(1), F.col("first_event_us"))
     first_end = low + F.pmod(-low, F.lit(span))
     last_end = F.col("_wm") - F.pmod(F.col("_wm"), F.lit(span))
