@@ -13,7 +13,7 @@ from ingestkit.operators.alerts import ALERT_COLOR, ALERT_TITLE
 from ingestkit.operators.incidents import merge_adjacent
 from ingestkit.operators.windows import window_count_by_length
 from ingestkit.plans.ingest import ALERTS_TABLE, classified_messages, error_counts
-from ingestkit.session import run_dir
+from ingestkit.session import run_dir, shared_dir
 from ingestkit.sinks.tables import read_table as read_output
 from ingestkit.sinks.tables import write_table
 from ingestkit.sources.tables import read_table
@@ -90,14 +90,30 @@ def alerts_per_channel_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    """Back-to-back alert windows of the default job (10 s, limit 0) merged into incidents."""
-    return merge_adjacent(error_counts(classified_messages(spark, folder), 10))
+    """Back-to-back alert windows of the default job (10 s, limit 0) merged into incidents.
 
+    The alert windows (one row per window, bounded by the time span) are materialised
+    once, since the merge reads them three times and each read would decode again.
+    """
+    shared_dir(spark)
+    windows = error_counts(classified_messages(spark, folder), 10).checkpoint(eager=True)
+    return merge_adjacent(windows)
 
-def _replayed(spark: SparkSession, folder: str) -> DataFrame:
+
+def _arrivals(spark: SparkSession, folder: str, columns=("message_id", "subscription")) -> DataFrame:
+    """Narrow decoded arrivals, materialised once in the shared checkpoint folder.
+
+    The replay reads them twice (per-minute watermarks and the rows themselves);
+    reading a few narrow columns back is far cheaper than decoding every payload again.
+    """
+    shared_dir(spark)
     c = classified_messages(spark, folder).select(
-        "message_id", "subscription", "publish_time", "receive_time",
-        dl.error_class().alias("error_class"))
+        *columns, "publish_time", "receive_time", dl.error_class().alias("error_class"))
+    return c.checkpoint(eager=True)
+
+
+def _replayed(spark: SparkSession, folder: str) -> DataFrame:
+    c = _arrivals(spark, folder)
     return replay.with_slack(c, replay.batch_watermarks(c))
 
 
@@ -109,8 +125,7 @@ def late_rows_dropped(spark: SparkSession, folder: str, delay_seconds: int = 60)
 
 def stream_alert_timeline(spark: SparkSession, folder: str, delay_seconds: int = 60) -> DataFrame:
     """When each 10-second failure window is emitted by an arrival-ordered stream."""
-    c = classified_messages(spark, folder).select(
-        "publish_time", "receive_time", dl.error_class().alias("error_class"))
+    c = _arrivals(spark, folder, columns=())
     marks = replay.batch_watermarks(c)
     rows = replay.kept(replay.with_slack(c, marks), delay_seconds)
     counts = rows.where(F.col("error_class").isNotNull()).groupBy("window_start").agg(
