@@ -118,7 +118,7 @@ def error_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def threshold_breaches(spark: SparkSession, folder: str) -> DataFrame:
-    """10-second windows with more failures than the launcher's limit of one."""
+    """10-second windows with more than one failure, the limit the job is launched with."""
     return breaches(error_counts(classified_messages(spark, folder), 10), 1)
 
 
