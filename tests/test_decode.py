@@ -97,3 +97,29 @@ def test_decoded_values_match_brute_force(spark, odd):
         assert (row.error_class, row.error_field) == (cls, field)
         if cls is None:
             assert (row.by, row.score, row.title) == (values["by"], values["score"], values["title"])
+
+
+def test_feed_schema_edges(spark):
+    from ingestkit.plans.news import FEED_SCHEMA
+
+    # Made-up feed lines around the 64-bit and 32-bit limits.
+    lines = [
+        ('{"id":9223372036854775807,"score":2147483647}', None, (9223372036854775807, 2147483647)),
+        ('{"id":-9223372036854775808,"score":-2147483648}', None, (-9223372036854775808, -2147483648)),
+        ('{"id":9223372036854775808}', "TYPE_MISMATCH", None),
+        ('{"id":"9223372036854775808"}', "TYPE_MISMATCH", None),
+        ('{"id":"-12","score":"+7"}', None, (-12, 7)),
+        ('{"id":12.99,"score":-0.5}', None, (12, 0)),
+        ('{"score":-2147483649}', "TYPE_MISMATCH", None),
+        ("123-45", "NOT_AN_OBJECT", None),
+        ("id=5 score=3", "MALFORMED_JSON", None),
+        ("   ", "EMPTY_PAYLOAD", None),
+    ]
+    df = spark.createDataFrame([(x,) for x, _, _ in lines], "line string")
+    out = classify(df, payload="line", schema=FEED_SCHEMA, binary=False).select(
+        "_decode.error_class", "_decode.value.id", "_decode.value.score").collect()
+    for (line, cls, values), row in zip(lines, out):
+        assert row.error_class == cls, line
+        if values is not None:
+            assert (row.id, row.score) == values, line
+        assert brute.decode(line, brute.FEED, is_text=True)[0] == cls, line
