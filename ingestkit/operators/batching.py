@@ -48,9 +48,9 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     to the shared checkpoint folder (see ``ingestkit.session``).
     """
     cols = [*keys, *order_by]
-    parts = max(df.sparkSession.sparkContext.defaultParallelism,
-                int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols).withColumns({
+    # No fixed count: adaptive execution sizes the ranges and only merges neighbours,
+    # so partition order still follows the sort order.
+    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols).withColumns({
         "_part": F.spark_partition_id(),
         "_seq": F.monotonically_increasing_id(),
     })

@@ -25,9 +25,7 @@ def prior_max(df: DataFrame, keys: Sequence[str], order_by: str, value: str,
     """
     keys = list(keys)
     step = df.groupBy(*keys, order_by).agg(F.max(value).alias("_step_max"))
-    parts = max(df.sparkSession.sparkContext.defaultParallelism,
-                int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = step.repartitionByRange(parts, *keys, order_by).withColumn("_part", F.spark_partition_id())
+    ranged = step.repartitionByRange(*keys, order_by).withColumn("_part", F.spark_partition_id())
     # The partition id is a fact of placement, so later steps must read one copy.
     shared_dir(df.sparkSession)
     ranged = ranged.checkpoint(eager=True)

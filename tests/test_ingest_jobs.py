@@ -526,7 +526,12 @@ def test_prior_max_spans_partitions(spark):
     rows = [("hot", i // 2, (i * 7919) % 1000) for i in range(4000)] + [
         (f"k{i % 3}", i, i % 5) for i in range(30)]
     df = spark.createDataFrame(rows, "k string, t bigint, v bigint").repartition(6)
-    got = {(r.k, r.t, r.v): r.prior_max for r in prior_max(df, ["k"], "t", "v").collect()}
+    # Keep the ranges apart so the hot key really spans several partitions.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.k, r.t, r.v): r.prior_max for r in prior_max(df, ["k"], "t", "v").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     for k in {r[0] for r in rows}:
         series = sorted((t, v) for kk, t, v in rows if kk == k)
         best, by_t = None, {}

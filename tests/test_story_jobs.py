@@ -196,7 +196,14 @@ def test_row_numbers_split_a_hot_group(spark):
 
     rows = [("hot", i) for i in range(5000)] + [(f"k{i % 7}", i) for i in range(700)]
     df = spark.createDataFrame(rows, "g string, v bigint").repartition(5)
-    out = row_numbers(df, ["g"], ["v"]).collect()
+    # Keep the ranges apart so the hot group really spans several partitions.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = row_numbers(df, ["g"], ["v"])
+        assert numbered.rdd.getNumPartitions() > 1
+        out = numbered.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     by_group = {}
     for r in out:
         by_group.setdefault(r.g, []).append((r.v, r._i))
