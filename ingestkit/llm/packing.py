@@ -23,7 +23,7 @@ from ingestkit.llm.words import in_slices
 from ingestkit.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
-OPEN_SEQUENCES = 1024
+OPEN_SEQUENCES = 4096
 SEPARATOR = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 _REMEMBERED = 600_000

@@ -91,7 +91,11 @@ class Words:
             tail = (self.first[1:, None] - np.arange(1, n)[None, :]).ravel()
             inside[tail[tail >= 0]] = False
         at = np.flatnonzero(inside)
-        return at, mix(_run_sums(self.hash, at, at + n, _WORD_BASE, _WORD_POWERS))
+        return at, self.run_hashes(at, at + n)
+
+    def run_hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hashes of the runs of words ``first[i]:last[i]``, which must be in ascending order."""
+        return mix(_run_sums(self.hash, first, last, _WORD_BASE, _WORD_POWERS))
 
     def owner(self, at: np.ndarray) -> np.ndarray:
         """Index of the text that holds each of these words."""
