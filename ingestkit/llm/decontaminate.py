@@ -132,7 +132,9 @@ def contaminated(hits: Column) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with their columns, that aren't contaminated."""
-    return find_benchmark_text(docs, benchmark).where(~contaminated(F.col(HITS))).select(*docs.columns)
+    own = f"own_{HITS}"  # a column of the caller's by that name stays as it is
+    found = find_benchmark_text(docs.withColumnRenamed(HITS, own), benchmark)
+    return found.where(~contaminated(F.col(HITS))).drop(HITS).withColumnRenamed(own, HITS)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
