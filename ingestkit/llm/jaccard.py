@@ -14,7 +14,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.llm.components import connected_components
@@ -24,8 +24,8 @@ from ingestkit.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: At the threshold, a pair shares none of 32 bands of 4 values once in 20 million times.
-BANDS, ROWS = 32, 4
+#: At the threshold, a pair shares none of 24 bands of 4 values 3 times in a million.
+BANDS, ROWS = 24, 4
 VALUES = BANDS * ROWS
 STEPS = (16, 32, 64, VALUES)
 TOLERANCE = 1e-7
@@ -78,6 +78,15 @@ def fewest_matches(threshold: float, steps=STEPS, tolerance: float = TOLERANCE)
     return {n: next(m for m in range(n + 1) if reaches(m, n) >= tolerance) for n in steps}
 
 
+def _short(values: np.ndarray) -> pa.Array:
+    """The lowest byte of each MinHash value, which different values share once in 256 times."""
+    return pa.array([v.tobytes() for v in values.astype(np.uint8)], pa.binary())
+
+
+def _read_short(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, VALUES)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A fingerprint of each text's words, their number, the bands, and MinHash values."""
     for part in in_slices(batches, 2 << 20):
@@ -92,39 +101,31 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.arange(len(full) + 1, dtype=np.int32) * BANDS
         copy = words.run_hashes(words.first[full], words.first[full + 1])
         yield pa.RecordBatch.from_arrays([
-            part.column("doc_id").take(pa.array(full)), part.column("text_hash").take(pa.array(full)),
+            *(part.column(c).take(pa.array(full)) for c in ("doc_id", "key", "check")),
             pa.array(copy.view(np.int64)),
             pa.array(np.diff(words.first)[full]),
             pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel().view(np.int64))),
-            pa.array([v.tobytes() for v in values], pa.binary()),
-        ], ["doc_id", "text_hash", "copy", "n_words", "bands", "values"])
+            _short(values),
+        ], ["doc_id", "key", "check", "copy", "n_words", "bands", "values"])
 
 
 def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose MinHash values leave a similarity of half or more possible."""
     least = fewest_matches(0.5, (VALUES,), 1e-4)[VALUES]
     for part in batches:
-        x, y = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint32).reshape(-1, VALUES)
-                for c in ("x", "y"))
+        x, y = _read_short(part.column("x")), _read_short(part.column("y"))
         yield part.select(["a", "b"]).filter(pa.array((x == y).sum(1) >= least))
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The exact sets and MinHash values of the texts that the fingerprint names."""
+    """The exact sets and MinHash values of texts, with all other columns."""
     for part in in_slices(batches, 2 << 20):
-        words = words_of(part.column("text"))
-        copy = np.zeros(len(part), np.int64)
-        full = np.flatnonzero(np.diff(words.first))
-        copy[full] = words.run_hashes(words.first[full], words.first[full + 1]).view(np.int64)
-        wanted = np.zeros(len(part), bool)
-        wanted[full] = copy[full] == part.column("copy").to_numpy()[full]
-        part = part.filter(pa.array(wanted))
         hashes, first = shingles(words_of(part.column("text")))
-        sets = [np.unique(hashes[a:b]) for a, b in zip(first, first[1:])]
-        values = minhash(hashes, first) if sets else []
-        yield pa.RecordBatch.from_arrays([
-            part.column("copy"), pa.array([s.tobytes() for s in sets], pa.binary()),
-            pa.array([v.tobytes() for v in values], pa.binary())], ["copy", "members", "values"])
+        sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(first, first[1:])]
+        rest = [c for c in part.schema.names if c != "text"]
+        yield pa.RecordBatch.from_arrays(
+            [*(part.column(c) for c in rest), pa.array(sets, pa.binary()), _short(minhash(hashes, first))],
+            [*rest, "members", "values"])
 
 
 def _linked(threshold: float):
@@ -132,9 +133,11 @@ def _linked(threshold: float):
     least = fewest_matches(threshold)
 
     def compare(block: pa.Table) -> pa.Table:
+        # Repeated rows of the input come as one text each.
+        block = block.take(np.unique(block["copy"].to_numpy(), return_index=True)[1])
         copy, side = block["copy"].to_numpy(), block["side"].to_numpy()
         weight, within = block["copies"].to_numpy(), block["low"][0].as_py() == block["high"][0].as_py()
-        values = np.frombuffer(b"".join(block["values"].to_pylist()), np.uint32).reshape(-1, VALUES)
+        values = _read_short(block["values"])
         sets = [np.frombuffer(m, np.uint64) for m in block["members"].to_pylist()]
         size = np.array([len(s) for s in sets])
         first = np.r_[0, np.cumsum(size)]
@@ -177,22 +180,33 @@ def _linked(threshold: float):
     return compare
 
 
+def _keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` with 96 bits that identify a row's id and text, nulls included."""
+    return docs.select(*columns, F.xxhash64("doc_id", "text").alias("key"),
+                       F.hash("doc_id", "text").alias("check"))
+
+
+def _by_id() -> Column:
+    """Sorts rows by id, those without one last."""
+    return F.struct(F.col("doc_id").isNull(), "doc_id", "key", "check")
+
+
 def _grouped(docs: DataFrame, threshold: float) -> DataFrame:
-    """Rows of ``docs`` that have words, by id and hash of their text, with their class.
+    """Rows of ``docs`` that have words, by key, with their class.
 
     ``head`` identifies a class; ``class_id`` is its smallest ``doc_id``.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     shared_dir(docs.sparkSession)
-    sketches = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        _sketch, f"doc_id {id_type}, text_hash long, copy long, n_words long, bands array<long>, "
+    sketches = _keyed(docs, "doc_id", "text").mapInArrow(
+        _sketch, f"doc_id {id_type}, key long, check int, copy long, n_words long, bands array<long>, "
                  "values binary").checkpoint()
     texts = sketches.groupBy("copy").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.max("n_words").alias("n_words"))
+        F.count("*").alias("copies"), F.min(_by_id()).alias("first"), F.max("n_words").alias("n_words"))
 
-    banded = sketches.select("copy", F.explode("bands").alias("band")).distinct()
-    leads = banded.groupBy("band").agg(F.min("copy").alias("lead"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(leads, "band").where("copy <> lead").select(
+    banded = sketches.select("copy", F.explode("bands").alias("band"))
+    leads = banded.groupBy("band").agg(F.min("copy").alias("lead"), F.max("copy").alias("last"))
+    pairs = banded.join(leads.where("lead <> last"), "band").where("copy <> lead").select(
         F.col("copy").alias("a"), F.col("lead").alias("b")).distinct()
     values = sketches.select("copy", "values").dropDuplicates(["copy"])
     pairs = (pairs.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b")
@@ -202,28 +216,29 @@ def _grouped(docs: DataFrame, threshold: float) -> DataFrame:
     members = groups.join(texts, "copy")
     sizes = members.groupBy("group").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_words") / BLOCK_WORDS)).alias("blocks"))
-    members = members.join(sizes, "group").checkpoint()
-    found = docs.select("doc_id", "text").join(members, F.col("doc_id").eqNullSafe(F.col("first_id")))
-    sets = found.select("copy", "text").mapInArrow(_sets, "copy long, members binary, values binary")
-    sets = sets.dropDuplicates(["copy"]).join(members.select("copy", "copies", "group", "blocks"), "copy")
+    members = members.join(sizes, "group").select(
+        "first.key", "first.check", "copy", "copies", "group", "blocks")
+    sets = _keyed(docs, "text").join(members, ["key", "check"]).drop("key", "check").mapInArrow(
+        _sets, "copy long, copies long, group long, blocks long, members binary, values binary")
     side = F.pmod(F.xxhash64("copy"), F.col("blocks"))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     placed = sets.withColumn("side", side).withColumn("other", others)
-    placed = placed.select("copy", "copies", "members", "values", "side", "group", "blocks",
+    placed = placed.select("copy", "copies", "members", "values", "side", "group",
                            F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
     compared = placed.groupBy("group", "low", "high").applyInArrow(
         _linked(threshold), "copy long, head long, links long").checkpoint()
 
     heads = connected_components(compared.select(F.col("copy").alias("a"), F.col("head").alias("b")))
     linked = (compared.groupBy("copy").agg(F.sum("links").alias("links"))
-              .join(heads.toDF("copy", "head"), "copy").join(texts.select("copy", "first_id"), "copy"))
+              .join(heads.toDF("copy", "head"), "copy")
+              .join(texts.select("copy", F.col("first.doc_id").alias("first_id")), "copy"))
     ids = linked.groupBy("head").agg(F.min("first_id").alias("class_id"))
     linked = linked.join(ids, "head").select("copy", "head", "class_id", "links")
     classes = texts.join(linked, "copy", "left").select(
         "copy", F.coalesce("head", "copy").alias("head"),
-        F.coalesce("class_id", "first_id").alias("class_id"),
+        F.coalesce("class_id", "first.doc_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return sketches.select("doc_id", "text_hash", "copy").join(classes, "copy").drop("copy")
+    return sketches.select("doc_id", "key", "check", "copy").join(classes, "copy").drop("copy")
 
 
 def _wordless(docs: DataFrame) -> DataFrame:
@@ -250,12 +265,9 @@ def keep_one_of_each(docs: DataFrame, threshold: float = SIMILARITY) -> DataFram
     Columns are unchanged. Rows without words all stay.
     """
     winners = _grouped(docs, threshold).groupBy("head").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("w")).select(
-        F.col("w.doc_id").alias("own_id"), F.col("w.text_hash").alias("own_hash"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"),
-                       F.xxhash64("text").alias("hash"))
-    kept = rows.join(winners, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("hash") == F.col("own_hash")),
-                     "left_semi").dropDuplicates(["id", "hash"])
+        F.min(_by_id()).alias("first")).select("first.key", "first.check")
+    rows = _keyed(docs, F.struct("*").alias("row"))
+    kept = rows.join(winners, ["key", "check"], "left_semi").dropDuplicates(["key", "check"])
     return kept.select("row.*").union(_wordless(docs))
 
 
