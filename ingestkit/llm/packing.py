@@ -26,7 +26,8 @@ SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 4096
 SEPARATOR = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
-_REMEMBERED = 600_000
+#: Chunks and words that a worker remembers: about 100 MB.
+_CHUNKS, _WORDS = 150_000, 500_000
 
 
 class ChunkTokens(dict):
@@ -49,21 +50,35 @@ class ChunkTokens(dict):
         self.model = self.tokenizer.model
         self.parts: dict[str, bytes] = {}
 
+    #: Other text splits alike where ASCII signs meet words that are all letters.
+    WORDS = re.compile(r"[^!-@\[-`{-~]+|[0-9]|[!-/:-@\[-`{-~]+")
+
     def __missing__(self, chunk: str) -> bytes:
-        if chunk.isascii() and chunk.isprintable() and "<|" not in chunk:
-            ids = b"".join([self.parts.get(p) or self._part(p)
-                            for p in self.ASCII_PARTS.findall(chunk.lower())])
+        plain = chunk.isprintable() and "<|" not in chunk
+        if plain and chunk.isascii():
+            parts = self.ASCII_PARTS.findall(chunk.lower())
+        elif plain and "'" not in chunk:
+            parts = self.WORDS.findall(chunk)
+            plain = all(p.isascii() or p.isalpha() for p in parts)
+        else:
+            plain = False
+        if plain:
+            ids = b"".join([self.parts.get(p) or self._part(p) for p in parts])
         else:
             ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= _REMEMBERED:
+        if len(self) >= _CHUNKS:
             self.clear()
         if len(chunk) <= 64:
             self[chunk] = ids
         return ids
 
     def _part(self, part: str) -> bytes:
-        ids = np.array([t.id for t in self.model.tokenize(part)], "<u4").tobytes()
-        if len(self.parts) >= _REMEMBERED:
+        if part.isascii():
+            found = [t.id for t in self.model.tokenize(part.lower())]
+        else:
+            found = self.tokenizer.encode(part, add_special_tokens=False).ids
+        ids = np.array(found, "<u4").tobytes()
+        if len(self.parts) >= _WORDS:
             self.parts.clear()
         if len(part) <= 64:
             self.parts[part] = ids
@@ -139,7 +154,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
         tokens, fit = chunk_tokens(tokenizer), BestFit(size, open_sequences)
         base = TaskContext.get().partitionId() << 40
         close = np.array([SEPARATOR], "<u4").tobytes()
-        for part in in_slices(batches, 32 << 20):
+        for part in in_slices(batches, 8 << 20):
             ids = [tokens.encode(t) + close for t in part.column("text").to_pylist()]
             pieces = [(min(size, len(x) // 4 - at), i, at) for i, x in enumerate(ids)
                       for at in range(0, len(x) // 4, size)]

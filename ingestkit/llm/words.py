@@ -134,7 +134,7 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool =
     return Words(raw, at, np.searchsorted(start, at), start, end, mix(hashes))
 
 
-def in_slices(batches, max_bytes: int = 8 << 20, column: str = "text"):
+def in_slices(batches, max_bytes: int = 2 << 20, column: str = "text"):
     """Cut record batches so that their texts hold about ``max_bytes`` at most, or one text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
