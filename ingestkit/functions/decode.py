@@ -61,7 +61,7 @@ NEWS_SCHEMA = T.StructType(
 # it, such as ``123-45`` or ``nulls``. Such payloads hold one JSON value and so are
 # not malformed.
 _SCALAR_PREFIX = r"^[ \t\r\n]*(-?[0-9]|true|false|null)"
-_DIGIT_STRING = r"^[+-]?[0-9]+$"
+_DIGIT_STRING = r"^[+-]?[0-9]+\z"
 _CONTAINER = r"^(OBJECT|ARRAY)"
 _NUMBER = r"^(BIGINT|DOUBLE|DECIMAL)"
 

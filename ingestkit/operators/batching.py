@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ingestkit.operators.sequences import join_null_safe
 from ingestkit.session import shared_dir
 
 STANDIN_RESULT = "Results"
@@ -62,7 +63,8 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
         F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     segments = segments.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = ranged.join(segments.select(*keys, "_part", "_offset", "_first"), [*keys, "_part"])
+    # Rows whose keys are null form groups too.
+    numbered = join_null_safe(ranged, segments.select(*keys, "_part", "_offset", "_first"), [*keys, "_part"])
     return numbered.withColumn(
         name, F.col("_offset") + F.col("_seq") - F.col("_first")
     ).drop("_part", "_seq", "_offset", "_first")

@@ -10,6 +10,8 @@ running maximum covers one segment of a group; a small table with one row per
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,13 @@ from pyspark.sql import functions as F
 from ingestkit.session import shared_dir
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal columns, where null equals null; the columns come from ``left``."""
+    named = right.select(*(F.col(c).alias(f"_on_{c}" if c in on else c) for c in right.columns))
+    same = reduce(and_, (left[c].eqNullSafe(named[f"_on_{c}"]) for c in on))
+    return left.join(named, same, how).drop(*(f"_on_{c}" for c in on))
+
+
 def prior_max(df: DataFrame, keys: Sequence[str], order_by: str, value: str,
               name: str = "prior_max") -> DataFrame:
     """Add ``name``: max of ``value`` over rows of the same ``keys`` with a smaller ``order_by``.
@@ -36,6 +45,6 @@ def prior_max(df: DataFrame, keys: Sequence[str], order_by: str, value: str,
     segments = ranged.groupBy(*keys, "_part").agg(F.max("_step_max").alias("_seg_max"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = segments.select(*keys, "_part", F.max("_seg_max").over(earlier).alias("_carry"))
-    steps = local.join(carry, [*keys, "_part"]).select(
+    steps = join_null_safe(local, carry, [*keys, "_part"]).select(
         *keys, order_by, F.greatest("_local", "_carry").alias(name))
-    return df.join(steps, [*keys, order_by])
+    return join_null_safe(df, steps, [*keys, order_by])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ingestkit.session import run_dir
 from ingestkit.sources.query import read_source
-from ingestkit.sources.streams import stream_messages
+from ingestkit.sources.streams import stream_messages, stream_path
 from ingestkit.sources.tables import TEXT_FEED, read_table, register_views
 from ingestkit.streaming.runner import append_parquet, drain, epoch_writer
 
@@ -56,8 +56,8 @@ def batch_or_stream_bounded(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_or_stream_unbounded(spark: SparkSession, folder: str) -> DataFrame:
     """Unbounded mode: the string feed read as a stream, every line audited unchanged."""
-    source = {"format": "parquet", "path": folder, "schema": TEXT_FEED, "column": "line",
-              "options": {"pathGlobFilter": "text_feed.parquet"}}
+    source = {"format": "parquet", "path": stream_path(folder, "text_feed"), "schema": TEXT_FEED,
+              "column": "line"}
     return batch_or_stream(spark, False, run_dir(spark, "unbounded"), source=source)
 
 

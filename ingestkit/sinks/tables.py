@@ -74,12 +74,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 def latest_version(spark: SparkSession, path: str) -> int | None:
     """The newest committed ``version=<n>`` folder of a versioned table, if any."""
     try:
-        versions = spark.read.parquet(path).select("version")
+        versions = spark.read.parquet(path).select("version").distinct()
     except AnalysisException:
         return None
     if "version" not in versions.columns:
         return None
-    return versions.agg(F.max("version")).first()[0]
+    numbers = sorted((r["version"] for r in versions.collect()), reverse=True)
+    return next((n for n in numbers if committed(spark, f"{path}/version={n}")), None)
 
 
 def upsert_table(spark: SparkSession, updates: DataFrame, path: str, schema: T.StructType,
@@ -89,7 +90,8 @@ def upsert_table(spark: SparkSession, updates: DataFrame, path: str, schema: T.S
     Each merge writes a new ``path/version=<n>`` folder from the newest version and
     the updates; readers take the newest version. Rows are ranked by ``order_by``
     (descending) and, on a tie, incoming rows beat stored ones, so merging the same
-    input twice changes nothing. Older versions stay until the owner expires them.
+    input twice changes nothing. Older versions stay until the owner expires them. A
+    version that a crashed merge left unfinished is passed over, by readers and by merges.
     """
     current = latest_version(spark, path)
     incoming = conform(updates, nullable(schema)).withColumn("_incoming", F.lit(1))
@@ -97,6 +99,13 @@ def upsert_table(spark: SparkSession, updates: DataFrame, path: str, schema: T.S
         stored = read_table(spark, f"{path}/version={current}", schema)
         incoming = stored.withColumn("_incoming", F.lit(0)).unionByName(incoming)
     merged = latest_per_key(incoming, keys, [*order_by, "_incoming"]).drop("_incoming")
-    target = f"{path}/version={0 if current is None else current + 1}"
-    merged.write.mode("errorifexists").parquet(target)
-    return read_table(spark, target, schema)
+    version = 0 if current is None else current + 1
+    while True:
+        target = f"{path}/version={version}"
+        try:
+            merged.write.mode("errorifexists").parquet(target)
+            return read_table(spark, target, schema)
+        except AnalysisException as taken:
+            if taken.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            version += 1

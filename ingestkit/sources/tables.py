@@ -88,14 +88,3 @@ def register_views(spark: SparkSession, folder: str, names=None) -> None:
     """Register the tables of ``folder`` as temporary views for SQL queries."""
     for name in names or SCHEMAS:
         read_table(spark, folder, name).createOrReplaceTempView(name)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than cores before CPU-heavy work.
-
-    A small table stored as one row group is read by a single task; decoding it
-    then uses one core. Large inputs already have more partitions than cores and
-    are returned unchanged, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -23,13 +23,13 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
 
     A stateful query fixes its partition count in a new checkpoint when it starts,
     and every micro-batch commits one state store per partition. The count follows
-    ``ingestkit.streaming.statePartitions`` when set, else the cluster's cores, rather
-    than the session's batch setting. A query copies the session settings when it
-    starts, so the previous value is restored right after.
+    ``ingestkit.streaming.statePartitions`` when set, else the session's
+    ``spark.sql.shuffle.partitions``; it never depends on the cluster of the first start.
+    A query copies the session settings when it starts, so the previous value is restored
+    right after.
     """
-    wanted = partitions or int(spark.conf.get(STATE_PARTITIONS_CONF, "0") or 0) \
-        or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
+    wanted = partitions or int(spark.conf.get(STATE_PARTITIONS_CONF, "0") or 0) or previous
     spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
     try:
         yield
@@ -76,21 +76,25 @@ def run_batches(writer: DataStreamWriter, checkpoint: str, batches: int = 1,
     """Run until ``batches`` micro-batches have completed, then stop the query.
 
     The checkpoint keeps the progress, so starting the same query again resumes
-    after the last completed batch.
+    after the last completed batch. Raises ``TimeoutError`` if the batches take longer than
+    ``timeout_seconds``.
     """
     spark = _session()
     query = _start(writer.option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds"),
                    spark)
     deadline = time.monotonic() + timeout_seconds
-    while query.isActive and time.monotonic() < deadline:
-        done = {p["batchId"] for p in query.recentProgress}
-        if len(done) >= batches:
+    late = False
+    while query.isActive and len({p["batchId"] for p in query.recentProgress}) < batches:
+        late = time.monotonic() >= deadline
+        if late:
             break
         time.sleep(0.2)
     query.stop()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
+    if late:
+        raise TimeoutError(f"{batches} micro-batches took more than {timeout_seconds} seconds")
     return query
 
 

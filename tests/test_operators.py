@@ -38,3 +38,21 @@ def test_merge_adjacent_windows(spark):
     counts = [o % 7 + 1 for o in offsets]
     assert got == sorted([(5, sum(counts[:5]), max(counts[:5])), (1, counts[5], counts[5]),
                           (1, counts[6], counts[6])])
+
+
+def test_null_keys_form_groups(spark):
+    from ingestkit.operators.batching import row_numbers
+    from ingestkit.operators.sequences import prior_max
+
+    df = spark.createDataFrame([(None, 1, 5), (None, 2, 3), ("a", 1, 4)], "k string, t int, v int")
+    assert sorted((r.t, r._i) for r in row_numbers(df, ["k"], ["t"]).where("k is null").collect()) == [(1, 0), (2, 1)]
+    assert sorted((r.t, r.prior_max) for r in prior_max(df, ["k"], "t", "v").where("k is null").collect()) == [
+        (1, None), (2, 5)]
+
+
+def test_digit_strings_end_with_a_digit(spark):
+    from ingestkit.functions.decode import decode_frame
+
+    df = spark.createDataFrame([('{"score":"12\\n"}',), ('{"score":"12"}',)], "p string")
+    got = [(r._decode.error_class, r._decode.value) for r in decode_frame(df, "p", binary=False).collect()]
+    assert got[0][0] == "TYPE_MISMATCH" and got[1][1].score == 12

@@ -2,7 +2,7 @@
 
 from pyspark.sql import types as T
 
-from ingestkit.sinks.tables import committed, read_table, upsert_table, write_once, write_table
+from ingestkit.sinks.tables import committed, latest_version, read_table, upsert_table, write_once, write_table
 from ingestkit.streaming.runner import epoch_writer
 
 
@@ -35,3 +35,17 @@ def test_write_table_declares_nullable_columns(spark, scratch):
     write_table(df, f"{scratch}/w", schema)
     stored = spark.read.parquet(f"{scratch}/w")
     assert stored.columns == ["a", "b"] and all(f.nullable for f in stored.schema.fields)
+
+
+def test_upsert_passes_over_an_unfinished_version(spark, scratch):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("t", T.LongType())])
+    rows = lambda *r: spark.createDataFrame(r, schema)
+    upsert_table(spark, rows((1, 1)), f"{scratch}/c", schema, ["k"], ["t"])
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:  # as after a crash: files, but no marker of success
+        rows((9, 9)).write.parquet(f"{scratch}/c/version=1")
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    got = upsert_table(spark, rows((2, 1)), f"{scratch}/c", schema, ["k"], ["t"])
+    assert sorted(map(tuple, got.collect())) == [(1, 1), (2, 1)]
+    assert latest_version(spark, f"{scratch}/c") == 2
