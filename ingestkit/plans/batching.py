@@ -21,7 +21,7 @@ from ingestkit.operators.batching import (
     numbered_batches,
     ordered_list,
 )
-from ingestkit.session import run_dir
+from ingestkit.session import own_part, run_dir
 from ingestkit.sinks.tables import upsert_table
 from ingestkit.sinks.text import write_text
 from ingestkit.sources.query import scan_query
@@ -76,12 +76,12 @@ def window_batches(spark: SparkSession, folder: str, batch_size: int = 10,
 
 def predict_and_write(batches: DataFrame, path: str,
                       make_model: Callable | None = None) -> DataFrame:
-    """Score each batch, write one text line per result to ``path`` and return the rows."""
+    """Score each batch, write one text line per result to ``path`` and return this run's rows."""
     if not path:
         raise ValueError("an output path is required")
     scored = batch_predict(batches, make_model)
     spark = batches.sparkSession
-    table = f"{path}/batches"
+    table = own_part(f"{path}/batches")
     scored.write.mode("append").parquet(table)
     stored = spark.read.parquet(table)
     write_text(stored, f"{path}/results", "result")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ingestkit.operators import deadletter as dl
 from ingestkit.operators.alerts import alert_records, breaches, notify_each
 from ingestkit.operators.windows import window_count
-from ingestkit.session import run_dir
+from ingestkit.session import own_part, run_dir
 from ingestkit.sinks.tables import read_table, write_table
 from ingestkit.sources.tables import read_table as read_input
 
@@ -64,8 +64,9 @@ def ingest(messages_df: DataFrame, news_path: str, errors_path: str, alerts_path
            max_errors: int = 0, notify=None) -> DataFrame:
     """Run the dead-letter ingestion job over a bounded ``messages_df``.
 
-    Writes the news, dead-letter and alerts tables and returns the alerts table.
-    ``notify`` (optional) is called on the executors with each alert as a dict; a
+    Writes the news, dead-letter and alerts tables and returns the alerts of this run, which
+    are a part of the alerts table (column ``run``). ``notify`` (optional) is called on the
+    executors with each of them as a dict; a
     failing call is logged and does not stop the job.
     """
     _require(news_path=news_path, errors_path=errors_path, alerts_path=alerts_path,
@@ -79,10 +80,11 @@ def ingest(messages_df: DataFrame, news_path: str, errors_path: str, alerts_path
         write_table(dl.error_records(classified), errors_path, dl.DEAD_LETTER_TABLE)
         counts = error_counts(classified, window_seconds)
         alerts = alert_records(breaches(counts, max_errors), job_name, channel, max_errors)
-        write_table(alerts, alerts_path, ALERTS_TABLE)
+        own_alerts = own_part(alerts_path)
+        write_table(alerts, own_alerts, ALERTS_TABLE)
     finally:
         classified.unpersist()
-    stored = read_table(spark, alerts_path, ALERTS_TABLE)
+    stored = read_table(spark, own_alerts, ALERTS_TABLE)
     notify_each(stored, notify)
     return stored
 

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ingestkit.session import run_dir
+from ingestkit.session import own_part, run_dir
 from ingestkit.sources.query import read_source
 from ingestkit.sources.streams import stream_messages, stream_path
 from ingestkit.sources.tables import TEXT_FEED, read_table, register_views
@@ -24,7 +24,7 @@ AUDIT_METRIC = "audit"
 
 
 def audit_tap(values: DataFrame, path: str, checkpoint: str | None = None) -> DataFrame:
-    """Write every string to the audit dataset at ``path`` and return the dataset.
+    """Write every string to the audit dataset at ``path`` and return those of this run.
 
     A bounded input is written in one job, with its row count observed on the way;
     a stream is drained through a checkpointed ``foreachBatch`` writer.
@@ -34,7 +34,7 @@ def audit_tap(values: DataFrame, path: str, checkpoint: str | None = None) -> Da
             raise ValueError("a checkpoint location is required to audit a stream")
         drain(values.writeStream.foreachBatch(epoch_writer(path)), checkpoint)
     else:
-        seen = Observation(AUDIT_METRIC)
+        path, seen = own_part(path), Observation(AUDIT_METRIC)
         values.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
         log.info("audited %s strings into %s", seen.get.get("rows"), path)
     return values.sparkSession.read.parquet(path).select("value")

@@ -36,6 +36,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def own_part(table: str) -> str:
+    """A fresh part of ``table`` for the rows of one run, which the run can read back alone."""
+    return f"{table.rstrip('/')}/run={uuid.uuid4().hex[:12]}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/ingestkit-runs/{job}-{uuid.uuid4().hex[:12]}"

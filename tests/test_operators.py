@@ -56,3 +56,13 @@ def test_digit_strings_end_with_a_digit(spark):
     df = spark.createDataFrame([('{"score":"12\\n"}',), ('{"score":"12"}',)], "p string")
     got = [(r._decode.error_class, r._decode.value) for r in decode_frame(df, "p", binary=False).collect()]
     assert got[0][0] == "TYPE_MISMATCH" and got[1][1].score == 12
+
+
+def test_a_run_returns_its_own_alerts_only(spark, data_root, scratch):
+    from ingestkit.plans.ingest import ingest, messages
+
+    rows, sent = messages(spark, f"{data_root}/sf0.001"), []
+    paths = [f"{scratch}/{t}" for t in ("news", "errors", "alerts")]
+    assert ingest(rows, *paths, "job").count() > 0
+    assert ingest(rows.limit(0), *paths, "job", notify=sent.append).count() == 0
+    assert spark.read.parquet(paths[2]).count() > 0 and not sent
