@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ingestkit.llm.components import connected_components
 from ingestkit.operators.batching import row_numbers
 from ingestkit.operators.sequences import prior_max
+from ingestkit.session import shared_dir
 
 _MARKS = r"^(?:[ \t]*>)+ ?"
 
@@ -68,7 +69,9 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     """
     parts = messages.where("sent_at is not null").select(
         "message_id", "sent_at", F.posexplode(passages(F.coalesce("text", F.lit("")))).alias("at", "p"))
-    parts = parts.select("message_id", "sent_at", "p.level", "p.hash")
+    # Hashes and links are small and used several times; kept, they spare reading the texts again.
+    shared_dir(messages.sparkSession)
+    parts = parts.select("message_id", "sent_at", "p.level", "p.hash").checkpoint()
     # The first passage one level deeper is the context of a message's passages.
     outer = parts.groupBy("message_id", "level").agg(F.min("hash").alias("context")).withColumn(
         "level", F.col("level") - 1)
@@ -81,7 +84,7 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     found = prior_max(parts, ["key"], "sent_at", "wrote", "source").where("level > 0 and source is not null")
     parents = found.groupBy("message_id").agg(
         F.max(F.struct(-F.col("level"), "exact", "source")).alias("best")).select(
-        "message_id", F.col("best.source.message_id").alias("parent_id"))
+        "message_id", F.col("best.source.message_id").alias("parent_id")).checkpoint()
     threads = connected_components(parents.toDF("a", "b")).toDF("message_id", "conversation_id")
     linked = (messages.select("message_id", "sent_at", own_text(F.col("text")).alias("text"))
               .join(parents, "message_id", "left").join(threads, "message_id", "left")
