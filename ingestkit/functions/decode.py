@@ -12,8 +12,8 @@ first rule that holds decides the cause:
 5. ``UNKNOWN_FIELD``: a key outside the schema; names are case-sensitive.
 6. ``TYPE_MISMATCH``: a value that cannot be coerced to its field's type.
 
-Coercion: a string field takes any scalar (numbers and booleans become their
-text) and rejects objects and arrays. An integer field takes integers, decimals
+Coercion: a string field takes any scalar (a number as it is written in the
+payload, digit for digit, and booleans as their words) and rejects objects and arrays. An integer field takes integers, decimals
 (truncated toward zero) and digit strings with an optional sign; ``""`` and
 ``"null"`` give null; booleans, containers, other strings and values outside the
 field's range are rejected. Missing keys and JSON nulls give null.
@@ -25,6 +25,8 @@ leaves the JVM.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,20 +73,36 @@ def _path(name: str) -> str:
     return f"$['{escaped}']"
 
 
-def _field_value(raw: Column, kind: Column, field: T.StructField) -> tuple[Column, Column]:
-    """Return (value, is_bad) for one schema field, from its sub-variant and its type name."""
+def _written_number(text: Column, name: str) -> Column:
+    """The number that member ``name`` has in a flat JSON object, as written there.
+
+    Null if the member isn't found, as when its name is written with escapes.
+    """
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    space = r"[ \t\r\n]*+"
+    member = rf"{space}\Q{json.dumps(name, ensure_ascii=False)}\E{space}:{space}"
+    other = rf'{space}{string}{space}:{space}(?:{string}|[^",}}]++){space},'
+    found = F.regexp_extract(text, rf"^{space}\{{(?:(?!{member}){other})*+{member}(-?[0-9][0-9.eE+-]*)", 1)
+    return F.nullif(found, F.lit(""))
+
+
+def _field_value(text: Column, raw: Column, kind: Column, field: T.StructField) -> tuple[Column, Column]:
+    """Return (value, is_bad) for one schema field, from the payload's text, the field's
+    sub-variant and its type name."""
     if isinstance(field.dataType, T.StringType):
-        value = F.when(kind != "VOID", F.try_variant_get(raw, "$", "string"))
+        plain = F.try_variant_get(raw, "$", "string")
+        value = F.when(kind.rlike(_NUMBER), F.coalesce(_written_number(text, field.name), plain)).when(
+            kind != "VOID", plain)
         return value, F.coalesce(kind.rlike(_CONTAINER), F.lit(False))
     if isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         target = field.dataType.simpleString()
-        text = F.try_variant_get(raw, "$", "string")
+        digits = F.try_variant_get(raw, "$", "string")
         is_text = kind == "STRING"
         value = (
             F.when(kind.rlike(_NUMBER), F.try_variant_get(raw, "$", target))
-            .when(is_text & text.rlike(_DIGIT_STRING), text.try_cast(field.dataType))
+            .when(is_text & digits.rlike(_DIGIT_STRING), digits.try_cast(field.dataType))
         )
-        is_null = raw.isNull() | (kind == "VOID") | (is_text & text.isin("", "null"))
+        is_null = raw.isNull() | (kind == "VOID") | (is_text & digits.isin("", "null"))
         return value, ~is_null & value.isNull()
     raise TypeError(f"unsupported field type for {field.name}: {field.dataType}")
 
@@ -123,7 +141,7 @@ def decode_frame(df: DataFrame, payload: str, schema: T.StructType = NEWS_SCHEMA
     })
     staged = staged.withColumns({kind: F.schema_of_variant(F.col(raw)) for raw, kind in tmp.values()})
 
-    fields = {f.name: _field_value(F.col(tmp[f.name][0]), F.col(tmp[f.name][1]), f)
+    fields = {f.name: _field_value(F.col(text_col), F.col(tmp[f.name][0]), F.col(tmp[f.name][1]), f)
               for f in schema.fields}
     bad_field = F.coalesce(*[F.when(bad, F.lit(name)) for name, (_, bad) in fields.items()])
     known = F.array(*[F.lit(n) for n in names])

@@ -20,7 +20,30 @@ def _no_repeats(pairs):
     return dict(pairs)
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_no_repeats)
+class _Int(int):
+    """A number that remembers how it was written."""
+
+    def __new__(cls, text):
+        self = super().__new__(cls, text)
+        self.text = text
+        return self
+
+
+class _Float(float):
+    """As above, with a fraction or an exponent."""
+
+    def __new__(cls, text):
+        self = super().__new__(cls, text)
+        self.text = text
+        return self
+
+
+def _no_constants(name):
+    raise ValueError(f"{name} isn't JSON")
+
+
+_DECODER = json.JSONDecoder(object_pairs_hook=_no_repeats, parse_int=_Int, parse_float=_Float,
+                            parse_constant=_no_constants)
 NEWS = (("by", "str"), ("score", 32), ("title", "str"))
 
 
@@ -54,9 +77,7 @@ def _as_str(v):
         raise ValueError
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, float):
-        return repr(v)
-    return str(v)
+    return v if isinstance(v, str) else v.text
 
 
 def decode(payload, fields=NEWS, is_text=False):

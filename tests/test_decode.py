@@ -24,7 +24,11 @@ CASES = [
     ('{"score":2147483647.9}', None, (None, 2147483647, None)),
     ('{"by":7}', None, ("7", None, None)),
     ('{"by":true}', None, ("true", None, None)),
-    ('{"by":1.50}', None, ("1.5", None, None)),
+    ('{"by":1.50}', None, ("1.50", None, None)),
+    ('{"by":1.0,"title":1e2}', None, ("1.0", None, "1e2")),
+    ('{"score":1.9, "title": "\\"by\\":3, }{", "by" : -0.10\n}', None, ("-0.10", 1, '"by":3, }{')),
+    ('{"by":' + "1234567890" * 5 + '}', None, ("1234567890" * 5, None, None)),
+    ('{"title":"' + 'x\\n' * 100_000 + '","by":1E+05}', None, ("1E+05", None, "x\n" * 100_000)),
     ('{"by":"a"} x', None, ("a", None, None)),
     ('  \n{"title":"caf\\u00e9 \\ud83d\\ude00"}', None, (None, None, "café 😀")),
     ('{"score":2147483648}', "TYPE_MISMATCH", None),

@@ -39,14 +39,6 @@ def payloads(draw):
     return text.encode("utf-8")
 
 
-def _no_float_text(values):
-    """Numbers with a fractional part are printed differently by the two decoders when they
-    land in a string field (1.0 versus 1), so such rows are compared on the cause only."""
-    return values is None or not any(
-        isinstance(v, str) and "." in v and v.replace(".", "").lstrip("-").isdigit()
-        for v in (values["by"], values["title"]))
-
-
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(payloads(), min_size=40, max_size=80))
 def test_decode_agrees_with_brute_force(spark, batch):
@@ -57,6 +49,6 @@ def test_decode_agrees_with_brute_force(spark, batch):
     for row in got:
         cls, field, values = brute.decode(row.payload)
         assert (row.error_class, row.error_field) == (cls, field), row.payload
-        if cls is None and _no_float_text(values):
+        if cls is None:
             assert (row.by, row.score, row.title) == (
                 values["by"], values["score"], values["title"]), row.payload
