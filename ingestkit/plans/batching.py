@@ -21,7 +21,7 @@ from ingestkit.operators.batching import (
     numbered_batches,
     ordered_list,
 )
-from ingestkit.session import own_part, run_dir
+from ingestkit.session import output_dir, own_part, run_dir
 from ingestkit.sinks.tables import upsert_table
 from ingestkit.sinks.text import write_text
 from ingestkit.sources.query import scan_query
@@ -89,10 +89,14 @@ def predict_and_write(batches: DataFrame, path: str,
 
 
 def window_batch_predict(spark: SparkSession, folder: str, batch_size: int = 10,
-                         make_model: Callable | None = None) -> DataFrame:
-    """The windowed batching job: batches of ten per 10-second window, one result each."""
+                         make_model: Callable | None = None, path: str | None = None) -> DataFrame:
+    """The windowed batching job: batches of ten per 10-second window, one result each.
+
+    Results are added to the text files in ``path``/results (None: a folder of this run's own).
+    """
+    path = output_dir(spark, "window-batches", path)
     batches = window_batches(spark, folder, batch_size)
-    out = predict_and_write(batches, run_dir(spark, "window-batches"), make_model)
+    out = predict_and_write(batches, path, make_model)
     return out.select("window_start", "window_end", "batch_no", "items", "result")
 
 
@@ -104,11 +108,15 @@ def window_batch_predict_sharded(spark: SparkSession, folder: str, batch_size: i
 
 
 def buffer_batch_predict(spark: SparkSession, folder: str, batch_size: int = 10,
-                         make_model: Callable | None = None) -> DataFrame:
-    """The buffering job: batches of at most ten lines per partition, no shuffle."""
+                         make_model: Callable | None = None, path: str | None = None) -> DataFrame:
+    """The buffering job: batches of at most ten lines per partition, no shuffle.
+
+    Results are added to the text files in ``path``/results (None: a folder of this run's own).
+    """
+    path = output_dir(spark, "buffer-batches", path)
     check_batch_size(batch_size)
     batches = buffer_batches(story_lines(spark, folder), "line", batch_size)
-    out = predict_and_write(batches, run_dir(spark, "buffer-batches"), make_model)
+    out = predict_and_write(batches, path, make_model)
     return out.select("items", "result")
 
 
@@ -157,10 +165,13 @@ def latest_snapshots(stories: DataFrame) -> DataFrame:
     ).select(*[F.col(f"_s.{c}").alias(c) for c in cols], "snapshots")
 
 
-def stories_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge story snapshots into a table keyed by id; later snapshots replace earlier ones."""
+def stories_latest_snapshot(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Merge story snapshots into a table keyed by id; later snapshots replace earlier ones.
+
+    The table is at ``path`` (None: a new one for this run).
+    """
     schema = T.StructType(STORIES.fields + [T.StructField("snapshots", T.LongType())])
-    path = run_dir(spark, "stories") + "/stories"
+    path = output_dir(spark, "stories", path)
     return upsert_table(spark, latest_snapshots(read_table(spark, folder, "stories")), path,
                         schema, keys=["id"], order_by=["snapshot_time"])
 

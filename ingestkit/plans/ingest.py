@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ingestkit.operators import deadletter as dl
 from ingestkit.operators.alerts import alert_records, breaches, notify_each
 from ingestkit.operators.windows import window_count
-from ingestkit.session import own_part, run_dir
+from ingestkit.session import output_dir, own_part, run_dir
 from ingestkit.sinks.tables import read_table, write_table
 from ingestkit.sources.tables import read_table as read_input
 
@@ -97,17 +97,23 @@ def decode_outcome(spark: SparkSession, folder: str) -> DataFrame:
     return dl.outcome(classified_messages(spark, folder))
 
 
-def decoded_news(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode the good messages and append them to a fresh news table; return the table."""
-    path = run_dir(spark, "news") + "/news"
+def decoded_news(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Decode the good messages and append them to the news table at ``path``; return the table.
+
+    The table is created if missing; without a ``path`` it is a new one.
+    """
+    path = output_dir(spark, "news", path)
     write_table(dl.decoded(classified_messages(spark, folder)), path, dl.NEWS_TABLE)
     return read_table(spark, path, dl.NEWS_TABLE).select(
         "message_id", "subscription", "event_time", "by", "score", "title")
 
 
-def dead_letter_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Append a dead-letter record per undecodable message to a fresh table; return it."""
-    path = run_dir(spark, "dead-letters") + "/dead_letters"
+def dead_letter_records(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Append a dead-letter record per undecodable message to the table at ``path``; return it.
+
+    The table is created if missing; without a ``path`` it is a new one.
+    """
+    path = output_dir(spark, "dead-letters", path)
     write_table(dl.error_records(classified_messages(spark, folder)), path, dl.DEAD_LETTER_TABLE)
     return read_table(spark, path, dl.DEAD_LETTER_TABLE).select(
         "message_id", "error_class", "error_msg", "error_stack", "msg", "time_received")

@@ -44,3 +44,12 @@ def own_part(table: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/ingestkit-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def output_dir(spark: SparkSession, job: str, path: str | None = None) -> str:
+    """The folder a caller chose for the output of ``job``, or a fresh one if ``path`` is None."""
+    if path is None:
+        return run_dir(spark, job)
+    if not path.strip():
+        raise ValueError("an output path is required")
+    return path.rstrip("/")

@@ -1,7 +1,11 @@
 """Sinks: write-once epoch folders, versioned upserts and declared schemas."""
 
+import pytest
 from pyspark.sql import types as T
 
+from ingestkit.plans.batching import buffer_batch_predict, window_batch_predict
+from ingestkit.plans.ingest import decoded_news
+from ingestkit.plans.news import decoded_news_unique
 from ingestkit.sinks.tables import committed, latest_version, read_table, upsert_table, write_once, write_table
 from ingestkit.streaming.runner import epoch_writer
 
@@ -49,3 +53,20 @@ def test_upsert_passes_over_an_unfinished_version(spark, scratch):
     got = upsert_table(spark, rows((2, 1)), f"{scratch}/c", schema, ["k"], ["t"])
     assert sorted(map(tuple, got.collect())) == [(1, 1), (2, 1)]
     assert latest_version(spark, f"{scratch}/c") == 2
+
+
+def test_jobs_write_where_the_caller_says(spark, odd, scratch):
+    first = window_batch_predict(spark, odd, path=f"{scratch}/batches").count()
+    second = window_batch_predict(spark, odd, path=f"{scratch}/batches").count()
+    lines = [r.value for r in spark.read.text(f"{scratch}/batches/results").collect()]
+    assert first == second > 0 and lines == ["Results"] * (first + second)
+
+    once = decoded_news(spark, odd, path=f"{scratch}/news").count()
+    assert decoded_news(spark, odd, path=f"{scratch}/news").count() == 2 * once > 0
+
+    merged = sorted(map(str, decoded_news_unique(spark, odd, path=f"{scratch}/unique").collect()))
+    again = sorted(map(str, decoded_news_unique(spark, odd, path=f"{scratch}/unique").collect()))
+    assert merged == again
+    for job in (window_batch_predict, buffer_batch_predict, decoded_news, decoded_news_unique):
+        with pytest.raises(ValueError, match="output path is required"):
+            job(spark, "no such folder", path=" ")
