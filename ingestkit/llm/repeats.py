@@ -14,11 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestkit.llm.words import Words, in_slices, mix, words_of
-from ingestkit.session import run_dir
 from ingestkit.sources.tables import read_table
 
 WINDOW = 20
@@ -42,6 +42,33 @@ def _pairs(text: np.ndarray, value: np.ndarray) -> np.ndarray:
     return mix(value ^ mix(text.astype(np.uint64) + np.uint64(1)))
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, which halves what their shuffle writes."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for part in in_slices(batches):
+        texts = part.column("text").cast(pa.binary()).to_pylist()
+        yield pa.RecordBatch.from_arrays(
+            [part.column("key"), part.column("doc_id"), part.column("text_hash"),
+             pa.array([None if t is None else pack(t) for t in texts], pa.binary())],
+            ["key", "doc_id", "text_hash", "packed"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows with their ``text``, of about ``max_bytes`` at a time or one text."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        first, size, texts = 0, 0, []
+        for i, packed in enumerate(batch.column("packed")):
+            texts.append(unpack(packed.as_py()) if packed.is_valid else b"")
+            size += len(texts[-1])
+            if size >= max_bytes or i + 1 == batch.num_rows:
+                rows = batch.slice(first, len(texts))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(texts, pa.large_binary()).view(pa.large_string())],
+                    [*rows.schema.names, "text"])
+                first, size, texts = i + 1, 0, []
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's distinct anchors."""
     for part in in_slices(batches):
@@ -53,8 +80,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new.sort()
         rows = pa.array(owner[new])
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id").take(rows), part.column("text_hash").take(rows),
-             pa.array(anchor[new].view(np.int64))], ["doc_id", "text_hash", "anchor"])
+            [part.column("key").take(rows), pa.array(anchor[new].view(np.int64))], ["key", "anchor"])
 
 
 def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +104,7 @@ def _candidates(words: Words, seeds: pa.Array) -> tuple[np.ndarray, np.ndarray,
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of 96 bits and places of the windows that may occur elsewhere."""
-    for part in in_slices(batches):
+    for part in _unpacked(batches):
         words = words_of(part.column("text"))
         at, hashes, owner = _candidates(words, part.column("seeds"))
         words.hash = mix(words.hash + np.uint64(77))
@@ -92,7 +118,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the words of windows that aren't the first of their kind."""
-    for part in in_slices(batches):
+    for part in _unpacked(batches):
         words = words_of(part.column("text"))
         at, _, _ = _candidates(words, part.column("seeds"))
         later = np.zeros(len(words.hash) + 1, np.int64)
@@ -122,24 +148,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     in the order of their hashes; rows that repeat both are one document, cleaned alike.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    folder = run_dir(docs.sparkSession, "repeats")
-    texts.mapInArrow(_anchors, f"doc_id {id_type}, text_hash long, anchor long").write.parquet(folder)
-    anchors = docs.sparkSession.read.parquet(folder)
+    key = F.xxhash64("doc_id", "text_hash").alias("key")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").select("*", key)
+    # Found twice, once to count and once to join: storing them takes more than half the input's size.
+    anchors = texts.select("key", "text").mapInArrow(_anchors, "key long, anchor long")
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    seeds = anchors.join(shared, "anchor").groupBy("doc_id", "text_hash").agg(
-        F.collect_set("anchor").alias("seeds"))
+    seeds = anchors.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("seeds"))
 
-    same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_hash"] == b["text_hash"])
     none = F.array().cast("array<long>")
-    seeded = texts.join(seeds, same(texts, seeds), "left").select(
-        texts["doc_id"], texts["text_hash"], "text", F.coalesce("seeds", none).alias("seeds"))
+    packed = texts.mapInArrow(_packed, f"key long, doc_id {id_type}, text_hash long, packed binary")
+    seeded = packed.join(seeds, "key", "left").withColumn("seeds", F.coalesce("seeds", none))
     windows = seeded.mapInArrow(
         _windows, f"window long, check int, doc_id {id_type}, text_hash long, start long")
     firsts = (windows.groupBy("window", "check").agg(F.min(F.struct("doc_id", "text_hash", "start")).alias("f"))
-              .groupBy("f.doc_id", "f.text_hash").agg(F.collect_list("f.start").alias("firsts")))
-    ready = seeded.join(firsts, same(seeded, firsts), "left").select(
-        seeded["doc_id"], "text", "seeds", F.coalesce("firsts", none).alias("firsts"))
+              .select("f.*").select(key, "start").groupBy("key").agg(F.collect_list("start").alias("firsts")))
+    # With the same columns as above, so that the texts are shuffled once for both uses.
+    ready = seeded.join(firsts, "key", "left").withColumn("firsts", F.coalesce("firsts", none))
     return ready.mapInArrow(_cleaned, f"doc_id {id_type}, n_words long, n_removed long, text string")
 
 
