@@ -8,7 +8,6 @@ windows that raise no alert.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,8 +63,8 @@ def ingest(messages_df: DataFrame, news_path: str, errors_path: str, alerts_path
            max_errors: int = 0, notify=None) -> DataFrame:
     """Run the dead-letter ingestion job over a bounded ``messages_df``.
 
-    Writes the news, dead-letter and alerts tables and returns the alerts of this run, which
-    are a part of the alerts table (column ``run``). ``notify`` (optional) is called on the
+    Writes the news, dead-letter and alerts tables and returns the alerts of this run. Each
+    run's dead letters and alerts are a part of their tables (column ``run``). ``notify`` (optional) is called on the
     executors with each of them as a dict; a
     failing call is logged and does not stop the job.
     """
@@ -74,16 +73,15 @@ def ingest(messages_df: DataFrame, news_path: str, errors_path: str, alerts_path
     if window_seconds < 1:
         raise ValueError("window_seconds must be at least 1")
     spark = messages_df.sparkSession
-    classified = dl.classify(messages_df).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(dl.decoded(classified), news_path, dl.NEWS_TABLE)
-        write_table(dl.error_records(classified), errors_path, dl.DEAD_LETTER_TABLE)
-        counts = error_counts(classified, window_seconds)
-        alerts = alert_records(breaches(counts, max_errors), job_name, channel, max_errors)
-        own_alerts = own_part(alerts_path)
-        write_table(alerts, own_alerts, ALERTS_TABLE)
-    finally:
-        classified.unpersist()
+    classified = dl.classify(messages_df)
+    write_table(dl.decoded(classified), news_path, dl.NEWS_TABLE)
+    own_errors, own_alerts = own_part(errors_path), own_part(alerts_path)
+    write_table(dl.error_records(classified), own_errors, dl.DEAD_LETTER_TABLE)
+    # The stored dead letters are few and narrow; counting them spares a copy of all payloads.
+    failures = read_table(spark, own_errors, dl.DEAD_LETTER_TABLE)
+    counts = window_count(failures, "time_received", window_seconds)
+    alerts = alert_records(breaches(counts, max_errors), job_name, channel, max_errors)
+    write_table(alerts, own_alerts, ALERTS_TABLE)
     stored = read_table(spark, own_alerts, ALERTS_TABLE)
     notify_each(stored, notify)
     return stored
@@ -114,7 +112,7 @@ def dead_letter_records(spark: SparkSession, folder: str, path: str | None = Non
     The table is created if missing; without a ``path`` it is a new one.
     """
     path = output_dir(spark, "dead-letters", path)
-    write_table(dl.error_records(classified_messages(spark, folder)), path, dl.DEAD_LETTER_TABLE)
+    write_table(dl.error_records(classified_messages(spark, folder)), own_part(path), dl.DEAD_LETTER_TABLE)
     return read_table(spark, path, dl.DEAD_LETTER_TABLE).select(
         "message_id", "error_class", "error_msg", "error_stack", "msg", "time_received")
 

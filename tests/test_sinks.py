@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import types as T
 
 from ingestkit.plans.batching import buffer_batch_predict, window_batch_predict
-from ingestkit.plans.ingest import decoded_news
+from ingestkit.plans.ingest import dead_letter_records, decoded_news, ingest, messages
 from ingestkit.plans.news import decoded_news_unique
 from ingestkit.sinks.tables import committed, latest_version, read_table, upsert_table, write_once, write_table
 from ingestkit.streaming.runner import epoch_writer
@@ -64,6 +64,10 @@ def test_jobs_write_where_the_caller_says(spark, odd, scratch):
     once = decoded_news(spark, odd, path=f"{scratch}/news").count()
     assert decoded_news(spark, odd, path=f"{scratch}/news").count() == 2 * once > 0
 
+    failed = dead_letter_records(spark, odd, path=f"{scratch}/dead").count()
+    ingest(messages(spark, odd), f"{scratch}/news", f"{scratch}/dead", f"{scratch}/alerts", "job")
+    assert dead_letter_records(spark, odd, path=f"{scratch}/dead").count() == 3 * failed > 0
+
     merged = sorted(map(str, decoded_news_unique(spark, odd, path=f"{scratch}/unique").collect()))
     again = sorted(map(str, decoded_news_unique(spark, odd, path=f"{scratch}/unique").collect()))
     assert merged == again
