@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ingestkit.llm.components import connected_components
 from ingestkit.operators.batching import row_numbers
-from ingestkit.operators.sequences import prior_max
+from ingestkit.operators.sequences import join_null_safe, prior_max
 from ingestkit.session import shared_dir
 
 _MARKS = r"^(?:[ \t]*>)+ ?"
@@ -65,7 +65,8 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     common phrase leads to the right thread. Returns ``conversation_id`` (its smallest
     message id), ``position`` (from 0, by time and id, so answers follow what they answer),
     ``message_id``, ``parent_id`` and ``text`` without quotes. Messages that quote nothing
-    known start a conversation; null texts and times are allowed and link to nothing.
+    known start a conversation; null texts and times are allowed and link to nothing. Rows that
+    repeat an id, or have none, share one place.
     """
     parts = messages.where("sent_at is not null").select(
         "message_id", "sent_at", F.posexplode(passages(F.coalesce("text", F.lit("")))).alias("at", "p"))
@@ -86,8 +87,11 @@ def link_quotes(messages: DataFrame) -> DataFrame:
         F.max(F.struct(-F.col("level"), "exact", "source")).alias("best")).select(
         "message_id", F.col("best.source.message_id").alias("parent_id")).checkpoint()
     threads = connected_components(parents.toDF("a", "b")).toDF("message_id", "conversation_id")
-    linked = (messages.select("message_id", "sent_at", own_text(F.col("text")).alias("text"))
+    linked = (messages.groupBy("message_id").agg(F.min("sent_at").alias("sent_at"))
               .join(parents, "message_id", "left").join(threads, "message_id", "left")
               .withColumn("conversation_id", F.coalesce("conversation_id", "message_id")))
-    return row_numbers(linked, ["conversation_id"], ["sent_at", "message_id"], "position").select(
+    placed = row_numbers(linked, ["conversation_id"], ["sent_at", "message_id"], "position")
+    # Only now do the texts move, once and without their quotes.
+    texts = messages.select("message_id", own_text(F.col("text")).alias("text"))
+    return join_null_safe(texts, placed, ["message_id"]).select(
         "conversation_id", "position", "message_id", "parent_id", "text")

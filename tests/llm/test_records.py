@@ -59,6 +59,11 @@ def test_quotes(spark):
         (6, 0, 6, None, None), (7, 0, 7, None, "")])
     assert link_quotes(df.limit(0)).count() == 0
 
+    odd = df.where("message_id < 3").union(df.where("message_id = 2")).union(
+        df.where("message_id = 6").withColumn("message_id", F.lit(None).cast("long")))
+    got = [tuple(r)[:4] for r in link_quotes(odd).collect()]
+    assert sorted(got, key=str) == [(1, 0, 1, None), (1, 1, 2, 1), (1, 1, 2, 1), (None, 0, None, None)]
+
 
 def test_pipeline(spark, data_root):
     folder = f"{data_root}/sf0.001"
