@@ -5,10 +5,11 @@ in the encoding their characters suggest: is every symbol of the alphabet equall
 the halves of the alphabet alternate as often as by chance, and is a symbol unrelated to the
 one before it? Machine-made strings give p-values spread evenly from 0 to 1, while ordinary
 words, names and paths pile up near 0. The lowest p-value that still counts as random is set
-for each length and alphabet from all tokens of the corpus, so that few of those reported
-are ordinary; short tokens, which look random more easily, get the stricter limits.
+for each length and alphabet from all different tokens of the corpus, so that few of those
+reported are ordinary; short tokens, which look random more easily, get the stricter limits.
 
-Everything is a built-in column expression: rows never leave the JVM or move between tasks.
+Everything is a built-in column expression: rows never leave the JVM, and only hashes of
+tokens move between tasks.
 """
 
 from __future__ import annotations
@@ -155,14 +156,14 @@ def _tested(text: Column) -> Column:
             return F.struct(
                 token["start"].alias("start"), token["end"].alias("end"),
                 (a["alphabet"] * (len(LENGTH_CLASSES) + 1) + length).alias("class"),
-                F.floor(p * STEPS).cast("int").alias("step"))
+                F.floor(p * STEPS).cast("int").alias("step"), F.xxhash64(token["value"]).alias("hash"))
 
         return _let(bound, classify)
 
     # Numbers alone are quantities and identifiers, not secrets.
     mixed = F.filter(_matches(text, TOKEN), lambda m: m["value"].rlike("[A-Za-z]"))
     return F.when(text.rlike(TOKEN), F.transform(mixed, test)).otherwise(
-        F.array().cast("array<struct<start: int, end: int, class: int, step: int>>"))
+        F.array().cast("array<struct<start: int, end: int, class: int, step: int, hash: bigint>>"))
 
 
 def randomness_limits(docs: DataFrame) -> dict[int, int]:
@@ -170,10 +171,12 @@ def randomness_limits(docs: DataFrame) -> dict[int, int]:
 
     Random strings are spread evenly over all steps, so those in the upper half tell how
     many there are in all. A limit is the lowest at which the rest is at most
-    ``FALSE_SHARE`` of the tokens reported. The counts by class and step that reach the
-    driver number a few thousand at most, whatever the corpus holds.
+    ``FALSE_SHARE`` of the tokens reported. A token counts once however often it occurs, as
+    copies of one string say nothing about the others. The counts by class and step that
+    reach the driver number a few thousand at most, whatever the corpus holds.
     """
-    tokens = docs.select(F.explode(_tested(F.col("text"))).alias("t")).select("t.class", "t.step")
+    tokens = docs.select(F.explode(_tested(F.col("text"))).alias("t")).select(
+        "t.class", "t.step", "t.hash").distinct()
     counts = defaultdict(lambda: [0] * (STEPS + 1))
     for r in tokens.groupBy("class", "step").count().collect():
         counts[r["class"]][min(STEPS, r["step"])] += r["count"]
