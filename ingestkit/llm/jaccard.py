@@ -109,12 +109,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["doc_id", "key", "check", "copy", "n_words", "bands", "values"])
 
 
-def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep pairs whose MinHash values leave a similarity of half or more possible."""
-    least = fewest_matches(0.5, (VALUES,), 1e-4)[VALUES]
+def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of MinHash values that the texts of each pair share."""
     for part in batches:
         x, y = _read_short(part.column("x")), _read_short(part.column("y"))
-        yield part.select(["a", "b"]).filter(pa.array((x == y).sum(1) >= least))
+        yield pa.RecordBatch.from_arrays(
+            [part.column("copy"), part.column("lead"), pa.array((x == y).sum(1))], ["copy", "lead", "matches"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,6 +191,46 @@ def _by_id() -> Column:
     return F.struct(F.col("doc_id").isNull(), "doc_id", "key", "check")
 
 
+def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
+    """Links (``a``, ``b``) that join texts which may reach ``threshold``, directly or through others.
+
+    In each band, texts are compared with one of them, the lead, and linked with it if their
+    MinHash values leave a similarity of half or more possible. A lead that only quotes the
+    others is linked with none of them. So texts that aren't, and those near enough to them
+    to be their duplicates, meet again wherever they share another band too, until none is
+    left: texts that share ever more bands are always linked in the end.
+    """
+    least = fewest_matches(0.5, (VALUES,), 1e-4)[VALUES]
+    # If a text has fewer than ``least`` values of the lead, its duplicates have fewer than these.
+    near = least + VALUES - fewest_matches(threshold)[VALUES]
+    values = sketches.select("copy", "values").dropDuplicates(["copy"])
+    bands = sketches.select("copy", "bands")
+    # ``used`` has a bit for each band that the texts of a group share.
+    groups = bands.select("copy", F.posexplode("bands").alias("at", "band")).selectExpr(
+        "copy", "band", "shiftleft(1, at) AS used")
+    links = None
+    while True:
+        leads = groups.groupBy("band").agg(F.min("copy").alias("lead"), F.max("copy").alias("last"))
+        members = groups.join(leads.where("lead <> last").drop("last"), "band").where("copy <> lead")
+        pairs = (members.select("copy", "lead").distinct().join(values.toDF("copy", "x"), "copy")
+                 .join(values.toDF("lead", "y"), "lead")
+                 .mapInArrow(_matches, "copy long, lead long, matches long").checkpoint())
+        linked = pairs.where(F.col("matches") >= least).select(F.col("copy").alias("a"), F.col("lead").alias("b"))
+        links = linked if links is None else links.union(linked)
+        if pairs.where(F.col("matches") < least).isEmpty():
+            return links
+        rest = members.join(pairs.where(F.col("matches") < near), ["copy", "lead"]).select(
+            "copy", "band", "used", "matches").distinct().checkpoint()
+        again = rest.groupBy("band").agg(
+            F.min("matches").alias("fewest"), F.min("copy").alias("lead"), F.max("copy").alias("last")).where(
+            (F.col("fewest") < least) & (F.col("lead") != F.col("last")))
+        groups = (rest.join(again.select("band"), "band").join(bands.dropDuplicates(["copy"]), "copy")
+                  .select("copy", "band", "used", F.posexplode("bands").alias("at", "other"))
+                  .where("used & shiftleft(1, at) = 0")
+                  .selectExpr("copy", "band ^ other AS band", "used | shiftleft(1, at) AS used")
+                  .distinct())
+
+
 def _grouped(docs: DataFrame, threshold: float) -> DataFrame:
     """Rows of ``docs`` that have words, by key, with their class.
 
@@ -204,14 +244,7 @@ def _grouped(docs: DataFrame, threshold: float) -> DataFrame:
     texts = sketches.groupBy("copy").agg(
         F.count("*").alias("copies"), F.min(_by_id()).alias("first"), F.max("n_words").alias("n_words"))
 
-    banded = sketches.select("copy", F.explode("bands").alias("band"))
-    leads = banded.groupBy("band").agg(F.min("copy").alias("lead"), F.max("copy").alias("last"))
-    pairs = banded.join(leads.where("lead <> last"), "band").where("copy <> lead").select(
-        F.col("copy").alias("a"), F.col("lead").alias("b")).distinct()
-    values = sketches.select("copy", "values").dropDuplicates(["copy"])
-    pairs = (pairs.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b")
-             .mapInArrow(_agree, "a long, b long"))
-    groups = connected_components(pairs).toDF("copy", "group")
+    groups = connected_components(_candidates(sketches, threshold)).toDF("copy", "group")
 
     members = groups.join(texts, "copy")
     sizes = members.groupBy("group").agg(F.greatest(

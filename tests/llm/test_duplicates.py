@@ -117,6 +117,16 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert got == brute_near_duplicates(texts)
 
 
+def test_longer_texts_that_quote_two_near_duplicates_dont_part_them(spark):
+    # Each band that the first two texts share has one of the longer ones, with a lower hash.
+    base = [f"w3466x{i}" for i in range(50)]
+    longer = [" ".join([*base, *(f"d{k}y{i}" for i in range(150))])
+              for k in (13, 82, 89, 129, 207, 731, 2113, 2260)]
+    texts = list(enumerate([" ".join(base), " ".join([*base[:20], "changed", *base[21:]]), *longer]))
+    got = rows(near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert got == brute_near_duplicates(texts)
+
+
 def test_one_of_each_stays(docs, documents):
     kept = keep_one_of_each(docs)
     assert kept.schema == docs.schema
