@@ -23,8 +23,6 @@ RUN = 8
 BUCKETS = 10_000
 #: Least mean log-likelihood ratio, in nats for each n-gram, of a text that stays.
 THRESHOLD = -0.3
-#: At most so many trusted documents define the target.
-TRUSTED_DOCUMENTS = 20_000
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -84,16 +82,14 @@ def _ngrams(text: Column) -> Column:
             x.bitwiseXOR(F.get(h, i)), F.lit(BUCKETS)).cast("int"))))
 
 
-def log_ratios(docs: DataFrame, labels: DataFrame, documents: int = TRUSTED_DOCUMENTS) -> list[float]:
+def log_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
     """For each bucket, how much likelier its n-grams are in trusted documents than in all.
 
-    Trusted are up to ``documents`` of the documents labelled as good, those whose ids hash
-    lowest. All documents count for the corpus. Without a trusted document all ratios are 0.
+    Trusted are all documents labelled as good. All documents count for the corpus. Without
+    a trusted document all ratios are 0.
     """
-    trusted = (labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").alias("_id"))
-               .distinct().orderBy(F.xxhash64("_id"), "_id").limit(documents))
-    # The limit bounds what is broadcast.
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted), F.col("doc_id") == F.col("_id"), "left")
+    trusted = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").alias("_id")).distinct()
+    marked = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("_id"), "left")
     counts = (marked.select(F.col("_id").isNotNull().cast("long").alias("good"),
                             F.explode(_ngrams(F.col("text"))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.sum("good").alias("good")).collect())
