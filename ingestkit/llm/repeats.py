@@ -1,10 +1,10 @@
-"""Remove passages that occurred earlier in the corpus, by seed and extend.
+"""Remove passages that occurred earlier in the corpus, window by window.
 
-The seeds are winnowed anchors: of the eight-word runs in each window of 20 words, the one
-of smallest hash. Equal windows have equal anchors, so only documents that share an anchor
-can share a window, and far fewer anchors than windows are joined. Around every shared seed
-the match is extended both ways, one window at a time, as long as the windows' words occur
-elsewhere; overlapping windows form the maximal repeats. The first occurrence stays.
+Winnowed anchors preselect the windows: of the eight-word runs in each window of 20 words,
+the one of smallest hash. Equal windows have equal anchors, so only windows whose anchor
+occurs elsewhere can be repeats. Those are grouped by a hash of their 20 words, and the first
+of each group stays. Overlapping windows together cover the maximal repeats, so no match has
+to be extended from its anchor.
 """
 
 from __future__ import annotations
