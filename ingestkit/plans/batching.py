@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestkit.functions.records import format_line
+from ingestkit.functions.timewindows import utc_day
 from ingestkit.operators.batching import (
     batch_predict,
     buffer_batches,
@@ -22,7 +23,7 @@ from ingestkit.operators.batching import (
     ordered_list,
 )
 from ingestkit.session import output_dir, own_part, run_dir
-from ingestkit.sinks.tables import upsert_table
+from ingestkit.sinks.tables import newest_days, upsert_table
 from ingestkit.sinks.text import write_text
 from ingestkit.sources.query import scan_query
 from ingestkit.sources.tables import STORIES, read_table, register_views
@@ -165,15 +166,29 @@ def latest_snapshots(stories: DataFrame) -> DataFrame:
     ).select(*[F.col(f"_s.{c}").alias(c) for c in cols], "snapshots")
 
 
-def stories_latest_snapshot(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Merge story snapshots into a table keyed by id; later snapshots replace earlier ones.
+def merge_snapshots(stories: DataFrame, path: str) -> DataFrame:
+    """Merge exported ``stories`` into the table at ``path``, one row per id, and return it.
 
-    The table is at ``path`` (None: a new one for this run).
+    The latest snapshot wins. ``snapshots`` counts an id's rows over all merges, by day of
+    export, so that exporting or merging a day again doesn't count it twice.
     """
-    schema = T.StructType(STORIES.fields + [T.StructField("snapshots", T.LongType())])
+    days = stories.groupBy("id", utc_day(F.col("snapshot_time")).alias("day")).agg(
+        F.max_by(F.struct(*STORIES.fieldNames()), "snapshot_time").alias("_s"), F.count("*").alias("n"))
+    updates = days.groupBy("id").agg(
+        F.max_by("_s", "_s.snapshot_time").alias("_s"),
+        F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("snapshots_by_day"))
+    schema = T.StructType(STORIES.fields + [
+        T.StructField("snapshots_by_day", T.MapType(T.DateType(), T.LongType()))])
+    table = upsert_table(stories.sparkSession, updates.select("_s.*", "snapshots_by_day"), path, schema,
+                         keys=["id"], order_by=["snapshot_time"], combine={"snapshots_by_day": newest_days})
+    total = F.aggregate(F.map_values("snapshots_by_day"), F.lit(0).cast("long"), lambda a, b: a + b)
+    return table.withColumn("snapshots", total).drop("snapshots_by_day")
+
+
+def stories_latest_snapshot(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The current row of every story, merged into the table at ``path`` (None: a new one)."""
     path = output_dir(spark, "stories", path)
-    return upsert_table(spark, latest_snapshots(read_table(spark, folder, "stories")), path,
-                        schema, keys=["id"], order_by=["snapshot_time"])
+    return merge_snapshots(read_table(spark, folder, "stories"), path)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.

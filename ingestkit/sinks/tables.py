@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ingestkit.session import shared_dir
+
+
+#: Folders of the markers that name valid attempts and versions; readers of the data pass over them.
+VALID, VERSIONS = "_valid", "_versions"
+#: Parts of a merged table, unless its first merge says otherwise.
+PARTS = 16
+
 
 def nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
@@ -35,77 +44,125 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """True when a write job has committed ``folder`` (its ``_SUCCESS`` marker exists)."""
+def _written(spark: SparkSession, folders: str, schema: str) -> DataFrame | None:
+    """Marker rows under ``folders`` (a path or pattern), or None if there are no such folders."""
     try:
-        spark.read.format("binaryFile").load(f"{folder}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+        return spark.read.schema(schema).json(folders)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when an attempt to write ``folder`` has finished and left its marker."""
+    marker = _written(spark, f"{folder}/{VALID}", "attempt string")
+    return marker is not None and not marker.isEmpty()
 
 
 def write_once(df: DataFrame, folder: str, fmt: str = "parquet",
                partition_by: Sequence[str] = ()) -> bool:
-    """Write ``df`` to ``folder`` unless an earlier attempt already committed it.
+    """Write ``df`` to ``folder`` unless an earlier attempt already did; True if rows were written.
 
-    A micro-batch replayed after a failure finds its folder committed and writes
-    nothing; an attempt that failed before committing left only hidden temporary
-    files, so nothing is ever removed. Returns whether rows were written.
+    Each attempt has a folder of its own (``attempt=<id>``). A marker of one row, hence one
+    file that appears as a whole, is written last and names the valid attempt. An attempt
+    that stopped half-way stays behind without a marker; ``read_once`` passes over it, and
+    nothing has to be removed.
     """
-    if committed(df.sparkSession, folder):
+    spark, attempt = df.sparkSession, uuid.uuid4().hex[:12]
+    if committed(spark, folder):
+        # A stateful stream repeats a micro-batch to restore its state: its rows must be worked out.
+        df.write.format("noop").mode("overwrite").save()
         return False
-    writer = df.write.mode("append").format(fmt)
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(folder)
+    writer.save(f"{folder}/attempt={attempt}")
+    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("append").json(f"{folder}/{VALID}")
     return True
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """One row per key: the row with the greatest ``order_by`` values.
+def read_once(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The rows that ``write_once`` finished writing to the folders in ``path``."""
+    valid = _written(spark, f"{path}/*/{VALID}", "attempt string")
+    if valid is None:
+        return spark.createDataFrame([], nullable(schema))
+    named = T.StructType([*nullable(schema).fields, T.StructField("attempt", T.StringType())])
+    rows = spark.read.schema(named).format(fmt).load(path)
+    return rows.join(valid, "attempt", "left_semi").select(*schema.fieldNames())
 
-    The window is partitioned by the key, so the work spreads over all keys;
-    one key's rows meet in one task, which holds only that key's versions.
-    """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order_by])
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+
+def _versions(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of each part of a merged table (and their number), if it exists."""
+    merged = _written(spark, f"{path}/{VERSIONS}", "version long, part int, parts int")
+    return None if merged is None else merged.groupBy("part").agg(
+        F.max("version").alias("version"), F.max("parts").alias("parts"))
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    """The newest committed ``version=<n>`` folder of a versioned table, if any."""
-    try:
-        versions = spark.read.parquet(path).select("version").distinct()
-    except AnalysisException:
-        return None
-    if "version" not in versions.columns:
-        return None
-    numbers = sorted((r["version"] for r in versions.collect()), reverse=True)
-    return next((n for n in numbers if committed(spark, f"{path}/version={n}")), None)
+    """The newest finished merge into the table at ``path``, if any."""
+    versions = _versions(spark, path)
+    return None if versions is None else versions.agg(F.max("version")).first()[0]
+
+
+def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a table that ``upsert_table`` writes: the newest version of each part."""
+    versions = _versions(spark, path)
+    if versions is None:
+        return spark.createDataFrame([], nullable(schema))
+    placed = nullable(schema).add("version", T.LongType()).add("part", T.IntegerType())
+    return spark.read.schema(placed).parquet(path).join(
+        versions.select("version", "part"), ["version", "part"], "left_semi").select(*schema.fieldNames())
+
+
+def newest_days(stored: Column, incoming: Column) -> Column:
+    """Totals by day from both maps; a day that comes again replaces what was stored of it."""
+    old = F.map_filter(stored, lambda day, _: ~F.map_contains_key(incoming, day))
+    return F.coalesce(F.map_concat(old, incoming), incoming, stored)
 
 
 def upsert_table(spark: SparkSession, updates: DataFrame, path: str, schema: T.StructType,
-                 keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Merge ``updates`` into the versioned table at ``path`` by ``keys``; return it.
-
-    Each merge writes a new ``path/version=<n>`` folder from the newest version and
-    the updates; readers take the newest version. Rows are ranked by ``order_by``
-    (descending) and, on a tie, incoming rows beat stored ones, so merging the same
-    input twice changes nothing. Older versions stay until the owner expires them. A
-    version that a crashed merge left unfinished is passed over, by readers and by merges.
+                 keys: Sequence[str], order_by: Sequence[str],
+                 combine: Mapping[str, Callable[[Column, Column], Column]] | None = None,
+                 parts: int = PARTS) -> DataFrame:
+    """Merge ``updates`` into the table at ``path``, one row for each of ``keys``; return it.
+
+    The row with the greatest ``order_by`` values wins and, on a tie, an incoming one, so
+    merging the same input twice changes nothing. Columns in ``combine`` are worked out from
+    the stored and the incoming value instead. The table is split into ``parts`` by a hash of
+    the keys (fixed by its first merge), and a merge writes new versions of those parts that
+    it changes. A marker written last makes them valid together: readers and later merges
+    pass over a merge that stopped half-way. Old versions stay until the owner expires them.
+    One merge runs at a time.
     """
-    current = latest_version(spark, path)
-    incoming = conform(updates, nullable(schema)).withColumn("_incoming", F.lit(1))
-    if current is not None:
-        stored = read_table(spark, f"{path}/version={current}", schema)
-        incoming = stored.withColumn("_incoming", F.lit(0)).unionByName(incoming)
-    merged = latest_per_key(incoming, keys, [*order_by, "_incoming"]).drop("_incoming")
-    version = 0 if current is None else current + 1
+    combine, versions, last = combine or {}, _versions(spark, path), None
+    if versions is not None:
+        known = versions.agg(F.max("version").alias("version"), F.max("parts").alias("parts")).first()
+        last, parts = known["version"], known["parts"] or parts
+    part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int").alias("part")
+    rows = conform(updates, nullable(schema)).select("*", part, F.lit(1).alias("_incoming"))
+    if last is not None:
+        shared_dir(spark)
+        rows = rows.checkpoint()  # read for the changed parts and for their rows
+        stored = read_merged(spark, path, schema).select("*", part, F.lit(0).alias("_incoming"))
+        rows = rows.unionByName(stored.join(rows.select("part").distinct(), "part", "left_semi"))
+    newest = [c for c in schema.fieldNames() if c not in (*keys, *combine)]
+    value = lambda c, incoming: F.max_by(c, F.when(F.col("_incoming") == incoming, F.struct(*order_by, "_incoming")))
+    merged = rows.groupBy("part", *keys).agg(
+        F.max_by(F.struct(*newest), F.struct(*order_by, "_incoming")).alias("_newest"),
+        *(join(value(c, 0), value(c, 1)).alias(c) for c, join in combine.items()))
+    merged = merged.select("part", *keys, "_newest.*", *combine).select("part", *schema.fieldNames()).hint(
+        "rebalance", "part")
+    version = 0 if last is None else last + 1
     while True:
-        target = f"{path}/version={version}"
         try:
-            merged.write.mode("errorifexists").parquet(target)
-            return read_table(spark, target, schema)
+            merged.write.mode("errorifexists").partitionBy("part").parquet(f"{path}/version={version}")
+            break
         except AnalysisException as taken:
             if taken.getCondition() != "PATH_ALREADY_EXISTS":
                 raise
             version += 1
+    changed = spark.read.schema("part int").parquet(f"{path}/version={version}").distinct()
+    changed.select(F.lit(version).alias("version"), "part", F.lit(parts).alias("parts")).coalesce(1).write.mode(
+        "append").json(f"{path}/{VERSIONS}")
+    return read_merged(spark, path, schema)

@@ -1,8 +1,7 @@
 """The dead-letter ingestion job as a stream: a writer and a watermarked monitor.
 
 One decoded stream feeds two queries, each with its own checkpoint. The writer is
-stateless: ``foreachBatch`` persists the micro-batch and writes both tables, so
-late rows are stored too. The monitor counts failures per event-time window with
+stateless: ``foreachBatch`` writes both tables, so late rows are stored too. The monitor counts failures per event-time window with
 ``count_if`` over all rows (so every message advances the watermark), closes each
 window once the watermark passes its end, and appends one alert per breach.
 """
@@ -11,17 +10,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ingestkit.operators import deadletter as dl
 from ingestkit.operators.alerts import alert_records, breaches, notify_each
 from ingestkit.operators.windows import window_count
 from ingestkit.plans.ingest import ALERTS_TABLE, MESSAGE_COLUMNS
 from ingestkit.session import run_dir
-from ingestkit.sinks.tables import conform, nullable, read_table, write_once
+from ingestkit.sinks.tables import conform, nullable, read_once, write_once
 from ingestkit.sources.streams import stream_table
+from ingestkit.streaming.closing import write_owed_windows
 from ingestkit.streaming.runner import append_parquet, drain_all, run_batches
 
 log = logging.getLogger(__name__)
@@ -48,23 +48,26 @@ def store_batch(news_path: str, errors_path: str):
     """``foreachBatch`` writer storing a micro-batch's news rows and dead letters."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        classified = dl.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_once(conform(dl.decoded(classified), nullable(dl.NEWS_TABLE)),
-                       f"{news_path}/epoch={epoch_id}")
-            write_once(conform(dl.error_records(classified), nullable(dl.DEAD_LETTER_TABLE)),
-                       f"{errors_path}/epoch={epoch_id}")
-        finally:
-            classified.unpersist()
+        # Decoded for each table: cheaper than a copy of all payloads.
+        classified = dl.classify(batch)
+        write_once(conform(dl.decoded(classified), nullable(dl.NEWS_TABLE)), f"{news_path}/epoch={epoch_id}")
+        write_once(conform(dl.error_records(classified), nullable(dl.DEAD_LETTER_TABLE)),
+                   f"{errors_path}/epoch={epoch_id}")
 
     return write
 
 
 def store_alerts(alerts_path: str, notify=None):
+    """``foreachBatch`` writer storing alerts, then sending them.
+
+    A micro-batch that is repeated after a crash is sent again, as its alerts may not have
+    been: receivers can tell repeats by job and window.
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        target = f"{alerts_path}/epoch={epoch_id}"
-        if write_once(conform(batch, nullable(ALERTS_TABLE)), target):
-            notify_each(batch.sparkSession.read.parquet(target), notify)
+        write_once(conform(batch, nullable(ALERTS_TABLE)), f"{alerts_path}/epoch={epoch_id}")
+        if notify is not None:
+            stored = read_once(batch.sparkSession, alerts_path, nullable(ALERTS_TABLE).add("epoch", T.LongType()))
+            notify_each(stored.where(F.col("epoch") == epoch_id).drop("epoch"), notify)
 
     return write
 
@@ -83,19 +86,29 @@ def ingest_stream(stream: DataFrame, root: str, job_name: str, channel: str | No
 
     writer = (stream.writeStream.foreachBatch(store_batch(f"{root}/news", f"{root}/dead_letters")),
               f"{root}/_checkpoints/writer")
+    def alerts(counts: DataFrame) -> DataFrame:
+        return alert_records(breaches(counts, max_errors), job_name, channel, max_errors)
+
+    store, checkpoint = store_alerts(f"{root}/alerts", notify), f"{root}/_checkpoints/monitor"
     counts = closed_error_counts(stream, delay, window_seconds)
-    alerts = alert_records(breaches(counts, max_errors), job_name, channel, max_errors)
-    monitor = (alerts.writeStream.outputMode("append").foreachBatch(
-        store_alerts(f"{root}/alerts", notify)), f"{root}/_checkpoints/monitor")
+    monitor = (alerts(counts).writeStream.outputMode("append").foreachBatch(store), checkpoint)
     if stop_after:
-        for query, checkpoint in (writer, monitor):
-            run_batches(query, checkpoint, stop_after)
+        for query, place in (writer, monitor):
+            run_batches(query, place, stop_after)
     else:
         drain_all(writer, monitor)
+        write_owed_windows(stream.sparkSession, checkpoint, lambda state: alerts(owed_counts(state)), store)
+
+
+def owed_counts(state: DataFrame) -> DataFrame:
+    """Failures per window from the state of ``closed_error_counts``."""
+    keys = [c for c in state.columns if c not in ("window", "count")]
+    return state.select(*keys, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                        F.col("count").alias("error_count")).where("error_count > 0")
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, f"{root}/alerts", ALERTS_TABLE)
+    return read_once(spark, f"{root}/alerts", ALERTS_TABLE)
 
 
 # ---------------------------------------------------------------- named jobs
@@ -132,8 +145,8 @@ def dead_letter_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     root = run_dir(spark, "dead-letter-restart")
     ingest_stream(message_stream(spark, folder), root, "dead-letter-ingest", stop_after=1)
     ingest_stream(message_stream(spark, folder), root, "dead-letter-ingest")
-    news = read_table(spark, f"{root}/news", dl.NEWS_TABLE).select(
+    news = read_once(spark, f"{root}/news", dl.NEWS_TABLE).select(
         "message_id", "receive_time", F.lit("news").alias("destination"))
-    dead = read_table(spark, f"{root}/dead_letters", dl.DEAD_LETTER_TABLE).select(
+    dead = read_once(spark, f"{root}/dead_letters", dl.DEAD_LETTER_TABLE).select(
         "message_id", "receive_time", F.lit("dead_letters").alias("destination"))
     return news.unionByName(dead)

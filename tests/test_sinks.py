@@ -1,12 +1,15 @@
 """Sinks: write-once epoch folders, versioned upserts and declared schemas."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import types as T
 
 from ingestkit.plans.batching import buffer_batch_predict, window_batch_predict
 from ingestkit.plans.ingest import dead_letter_records, decoded_news, ingest, messages
-from ingestkit.plans.news import decoded_news_unique
-from ingestkit.sinks.tables import committed, latest_version, read_table, upsert_table, write_once, write_table
+from ingestkit.plans.news import decoded_news_unique, merge_news
+from ingestkit.sinks.tables import (committed, latest_version, read_once, read_table, upsert_table, write_once,
+                                    write_table)
 from ingestkit.streaming.runner import epoch_writer
 
 
@@ -22,6 +25,38 @@ def test_replayed_epoch_adds_nothing(spark, scratch):
     assert write_once(df, f"{scratch}/t/epoch=1") is False
 
 
+def test_retry_after_a_half_finished_write_adds_no_rows(spark, scratch):
+    assert read_once(spark, f"{scratch}/t", spark.range(1).schema).count() == 0
+    spark.range(3).write.parquet(f"{scratch}/t/epoch=0/attempt=stopped")  # as after a crash: no marker
+    assert not committed(spark, f"{scratch}/t/epoch=0")
+    assert write_once(spark.range(5), f"{scratch}/t/epoch=0")
+    assert not write_once(spark.range(5), f"{scratch}/t/epoch=0")
+    assert read_once(spark, f"{scratch}/t", spark.range(1).schema).count() == 5
+
+
+def test_merges_of_days_add_up_totals(spark, scratch):
+    # Made-up deliveries: message 1 comes again a day later, message 2 twice on one day.
+    payload = bytearray(b'{"by": "a", "score": 1, "title": "t"}')
+    delivery = lambda i, day: (i, "s", dt.datetime(2026, 3, 2), dt.datetime(2026, 3, day, 1), payload)
+    days = [[delivery(1, 2), delivery(2, 2), delivery(2, 2)], [delivery(1, 3), delivery(3, 3)]]
+    tables = [spark.createDataFrame(
+        day, "message_id long, subscription string, publish_time timestamp, receive_time timestamp, payload binary")
+        for day in days]
+    for table in (*tables, tables[0], tables[1]):
+        news = merge_news(table, f"{scratch}/news")
+    found = sorted((r.message_id, r.deliveries, r.first_received.day) for r in news.collect())
+    assert found == [(1, 2, 2), (2, 2, 2), (3, 1, 3)]
+
+
+def test_merge_rewrites_only_changed_parts(spark, scratch):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("t", T.LongType())])
+    table = spark.range(1000).selectExpr("id AS k", "1L AS t")
+    upsert_table(spark, table, f"{scratch}/p", schema, ["k"], ["t"], parts=8)
+    got = upsert_table(spark, spark.createDataFrame([(5, 2)], schema), f"{scratch}/p", schema, ["k"], ["t"])
+    assert got.count() == 1000 and got.where("t = 2").count() == 1
+    assert 0 < spark.read.parquet(f"{scratch}/p/version=1").count() < 250
+
+
 def test_upsert_keeps_latest_and_old_versions(spark, scratch):
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType()),
                            T.StructField("t", T.LongType())])
@@ -45,11 +80,7 @@ def test_upsert_passes_over_an_unfinished_version(spark, scratch):
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("t", T.LongType())])
     rows = lambda *r: spark.createDataFrame(r, schema)
     upsert_table(spark, rows((1, 1)), f"{scratch}/c", schema, ["k"], ["t"])
-    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    try:  # as after a crash: files, but no marker of success
-        rows((9, 9)).write.parquet(f"{scratch}/c/version=1")
-    finally:
-        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    rows((9, 9)).write.parquet(f"{scratch}/c/version=1/part=0")  # as after a crash: no marker
     got = upsert_table(spark, rows((2, 1)), f"{scratch}/c", schema, ["k"], ["t"])
     assert sorted(map(tuple, got.collect())) == [(1, 1), (2, 1)]
     assert latest_version(spark, f"{scratch}/c") == 2

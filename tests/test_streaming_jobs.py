@@ -3,13 +3,16 @@
 import datetime as dt
 import os
 import time
+from contextlib import contextmanager
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ingestkit.operators.deadletter import NEWS_TABLE
 from ingestkit.operators.windows import window_count
 from ingestkit.plans import batching, ingest, news, switch
+from ingestkit.plans.ingest import MESSAGE_COLUMNS
 from ingestkit.streaming import batching as sbatching
 from ingestkit.streaming import deadletter as sdl
 from ingestkit.streaming.runner import append_parquet
@@ -170,14 +173,47 @@ def test_single_job_stream_matches_keyed_monitor(spark, data_root, scratch):
     assert spark_rows(alone, cols) == spark_rows(keyed, cols)
 
 
+@contextmanager
+def stop_before_windows_close(spark):
+    """Streams started here end after their data, without the empty micro-batch that closes windows."""
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+
+
 def test_restart_mid_stream_matches_uninterrupted_run(spark, data_root, scratch):
     folder = f"{data_root}/sf0.01"
-    sdl.ingest_stream(sdl.message_stream(spark, folder), f"{scratch}/a", "j", stop_after=1)
-    partial = spark.read.parquet(f"{scratch}/a/alerts").count() if os.path.exists(
-        f"{scratch}/a/alerts") else 0
-    sdl.ingest_stream(sdl.message_stream(spark, folder), f"{scratch}/a", "j")
+    # As after a crash while the tables were being written: files, but no marker.
+    spark.range(3).selectExpr("'a' AS by").write.parquet(f"{scratch}/a/news/epoch=0/attempt=stopped")
+    spark.range(3).selectExpr("'j' AS job_name").write.parquet(f"{scratch}/a/alerts/epoch=0/attempt=stopped")
+    with stop_before_windows_close(spark):
+        sdl.ingest_stream(sdl.message_stream(spark, folder), f"{scratch}/a", "j", stop_after=1)
+    assert sdl.read_alerts(spark, f"{scratch}/a").count() == 0
+    sent = spark.sparkContext.accumulator(0)
+    for _ in range(2):
+        sdl.ingest_stream(sdl.message_stream(spark, folder), f"{scratch}/a", "j", notify=lambda alert: sent.add(1))
     sdl.ingest_stream(sdl.message_stream(spark, folder), f"{scratch}/b", "j")
     cols = ["window_start", "window_end", "error_count"]
     resumed = spark_rows(sdl.read_alerts(spark, f"{scratch}/a"), cols)
     assert resumed == spark_rows(sdl.read_alerts(spark, f"{scratch}/b"), cols)
-    assert partial < len(resumed)
+    assert sent.value == len(resumed) > 0
+    stored = [sdl.read_once(spark, f"{scratch}/{run}/news", NEWS_TABLE).count() for run in "ab"]
+    assert stored[0] == stored[1]
+
+
+def test_windows_owed_after_a_stop_are_not_emitted_again(spark, data_root, scratch):
+    """New input after a restart makes Spark run the micro-batch that was written for it."""
+    folder, source = f"{data_root}/sf0.001", f"{scratch}/in"
+    table = spark.read.parquet(f"{folder}/broker_messages.parquet").select(*MESSAGE_COLUMNS).orderBy("publish_time")
+    half = table.limit(table.count() // 2).coalesce(1).cache()
+    half.write.parquet(source)
+    stream = lambda: spark.readStream.schema(table.schema).parquet(source)
+    with stop_before_windows_close(spark):
+        sdl.ingest_stream(stream(), f"{scratch}/a", "j", stop_after=1)
+    sdl.ingest_stream(stream(), f"{scratch}/a", "j")
+    table.exceptAll(half).coalesce(1).write.mode("append").parquet(source)
+    sdl.ingest_stream(stream(), f"{scratch}/a", "j")
+    got = spark_rows(sdl.read_alerts(spark, f"{scratch}/a"))
+    assert got == spark_rows(sdl.dead_letter_ingest_stream(spark, folder, "j", None))
