@@ -4,9 +4,8 @@ Three ways to form batches:
 
 * ``numbered_batches``: number rows within each group in a total order and group
   by ``row number div N``. No array ever holds more than N items, and the groups
-  are spread by their keys. This is the batch-mode path.
-* ``chunk``: cut an existing ordered array into consecutive slices of N. Streams
-  cannot number rows, so a streaming window collects its rows and is cut here.
+  are spread by their keys. Batch jobs use it, and streams for windows that have closed.
+* ``chunk``: cut an existing ordered array into consecutive slices of N.
 * ``buffer_batches``: fill a buffer per partition and emit every N rows, with no
   shuffle at all; the tail of each partition's buffer is flushed as a short batch.
 """

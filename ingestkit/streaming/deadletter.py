@@ -12,7 +12,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ingestkit.operators import deadletter as dl
 from ingestkit.operators.alerts import alert_records, breaches, notify_each
@@ -66,8 +65,7 @@ def store_alerts(alerts_path: str, notify=None):
     def write(batch: DataFrame, epoch_id: int) -> None:
         write_once(conform(batch, nullable(ALERTS_TABLE)), f"{alerts_path}/epoch={epoch_id}")
         if notify is not None:
-            stored = read_once(batch.sparkSession, alerts_path, nullable(ALERTS_TABLE).add("epoch", T.LongType()))
-            notify_each(stored.where(F.col("epoch") == epoch_id).drop("epoch"), notify)
+            notify_each(read_once(batch.sparkSession, alerts_path, ALERTS_TABLE, epoch_id), notify)
 
     return write
 

@@ -217,3 +217,21 @@ def test_windows_owed_after_a_stop_are_not_emitted_again(spark, data_root, scrat
     sdl.ingest_stream(stream(), f"{scratch}/a", "j")
     got = spark_rows(sdl.read_alerts(spark, f"{scratch}/a"))
     assert got == spark_rows(sdl.dead_letter_ingest_stream(spark, folder, "j", None))
+
+
+def test_busy_windows_are_cut_as_they_close_and_late_rows_are_left_out(spark, scratch):
+    """Made-up lines: a window of 250, a later minute that closes it, then a late row for it."""
+    root, source, schema = f"{scratch}/jobs", f"{scratch}/in", "t timestamp, i long, line string"
+    minute = lambda m: dt.datetime(2026, 3, 2, 0, m)
+
+    def run(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).parquet(source)
+        return sbatching.score_windows(stream, "t", ["i"], "line", root)
+
+    with stop_before_windows_close(spark):
+        assert run([(minute(0), i, f"l{i}") for i in range(250)] + [(minute(5), 0, None)]).count() in (0, 25)
+    run([(minute(0), 999, "late"), (minute(9), 1, "x")])
+    batches = sorted(map(tuple, run([(minute(0), 1000, "late")]).select("window_start", "batch_no", "items").collect()))
+    assert batches[:25] == [(minute(0), b, [f"l{i}" for i in range(10 * b, 10 * b + 10)]) for b in range(25)]
+    assert batches[25:] == [(minute(5), 0, [None])]
