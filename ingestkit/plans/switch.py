@@ -7,37 +7,51 @@ written to an audit dataset, and the number of strings is recorded.
 
 from __future__ import annotations
 
-import logging
+import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ingestkit.session import own_part, run_dir
+from ingestkit.session import run_dir
+from ingestkit.sinks.tables import conform, read_once, write_once
 from ingestkit.sources.query import read_source
 from ingestkit.sources.streams import stream_messages, stream_path
 from ingestkit.sources.tables import TEXT_FEED, read_table, register_views
-from ingestkit.streaming.runner import append_parquet, drain, epoch_writer
+from ingestkit.streaming.runner import append_parquet, drain
 
-log = logging.getLogger(__name__)
-
-AUDIT_METRIC = "audit"
+AUDITED = T.StructType([T.StructField("value", T.StringType())])
+#: Rows of the table of counts beside an audit dataset: a run or micro-batch, and its strings.
+AUDIT_COUNTS = T.StructType([T.StructField("part", T.StringType()), T.StructField("strings", T.LongType())])
 
 
 def audit_tap(values: DataFrame, path: str, checkpoint: str | None = None) -> DataFrame:
     """Write every string to the audit dataset at ``path`` and return those of this run.
 
-    A bounded input is written in one job, with its row count observed on the way;
-    a stream is drained through a checkpointed ``foreachBatch`` writer.
+    A bounded input is written in one job, a stream through a checkpointed ``foreachBatch``
+    writer. The number of strings of each is stored beside them, in ``path``-counts.
     """
+    spark = values.sparkSession
+
+    def write(rows: DataFrame, part: str) -> None:
+        write_once(conform(rows, AUDITED), f"{path}/{part}")
+        # Counted from the stored files, without reading their strings.
+        strings = read_once(rows.sparkSession, path, AUDITED, part).agg(F.count("*").alias("strings"))
+        write_once(strings.select(F.lit(part).alias("part"), "strings"), f"{path}-counts/{part}")
+
     if values.isStreaming:
         if not checkpoint:
             raise ValueError("a checkpoint location is required to audit a stream")
-        drain(values.writeStream.foreachBatch(epoch_writer(path)), checkpoint)
-    else:
-        path, seen = own_part(path), Observation(AUDIT_METRIC)
-        values.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-        log.info("audited %s strings into %s", seen.get.get("rows"), path)
-    return values.sparkSession.read.parquet(path).select("value")
+        drain(values.writeStream.foreachBatch(lambda rows, epoch: write(rows, f"epoch={epoch}")), checkpoint)
+        return read_once(spark, path, AUDITED)
+    run = f"run={uuid.uuid4().hex[:12]}"
+    write(values, run)
+    return read_once(spark, path, AUDITED, run)
+
+
+def audit_counts(spark: SparkSession, path: str) -> DataFrame:
+    """How many strings each run or micro-batch added to the audit dataset at ``path``."""
+    return read_once(spark, f"{path}-counts", AUDIT_COUNTS)
 
 
 def batch_or_stream(spark: SparkSession, bounded: bool, root: str, query: str | None = None,

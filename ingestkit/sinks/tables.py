@@ -82,15 +82,13 @@ def write_once(df: DataFrame, folder: str, fmt: str = "parquet",
     return True
 
 
-def read_once(spark: SparkSession, path: str, schema: T.StructType, epoch: int | None = None) -> DataFrame:
-    """The rows that ``write_once`` finished writing to the folders in ``path``, or to one of them."""
-    if epoch is not None:
-        path = f"{path}/epoch={epoch}"
-    valid = _written(spark, f"{path}/{VALID}" if epoch is not None else f"{path}/*/{VALID}", "attempt string")
+def read_once(spark: SparkSession, path: str, schema: T.StructType, part: str | None = None) -> DataFrame:
+    """The rows that ``write_once`` finished writing to the folders in ``path``, or to ``part`` of them."""
+    valid = _written(spark, f"{path}/{part or '*'}/{VALID}", "attempt string")
     if valid is None:
         return spark.createDataFrame([], nullable(schema))
     named = T.StructType([*nullable(schema).fields, T.StructField("attempt", T.StringType())])
-    rows = spark.read.schema(named).parquet(path)
+    rows = spark.read.schema(named).parquet(f"{path}/{part}" if part else path)
     return rows.join(valid, "attempt", "left_semi").select(*schema.fieldNames())
 
 

@@ -67,7 +67,7 @@ def score_windows(stream: DataFrame, time_col: str, order_by: Sequence[str], val
     def write(closed: DataFrame, epoch_id: int) -> None:
         spark, epoch = closed.sparkSession, f"epoch={epoch_id}"
         write_once(closed, f"{root}/closed/{epoch}")
-        windows = read_once(spark, f"{root}/closed", found, epoch_id)
+        windows = read_once(spark, f"{root}/closed", found, epoch)
         # A window is shorter than a day, so these are the days to read.
         days = [r[0] for r in windows.select(utc_day(F.col("window_start"))).distinct().collect()]
         rows = spark.read.schema(arrived.schema).parquet(table).where(F.col("day").isin(days) & F.col("wanted"))
@@ -76,7 +76,7 @@ def score_windows(stream: DataFrame, time_col: str, order_by: Sequence[str], val
         rows = join_null_safe(rows, windows, [*keys, "window_start"]).where("stored_at <= last")
         scored = batch_predict(numbered_batches(rows, [*keys, *WINDOW], order_by, value, batch_size), make_model)
         write_once(scored, f"{root}/batches/{epoch}")
-        stored = read_once(spark, f"{root}/batches", batches, epoch_id)
+        stored = read_once(spark, f"{root}/batches", batches, epoch)
         write_once(stored.select(F.col("result").alias("value")), f"{root}/results/{epoch}", fmt="text")
 
     following = spark.readStream.schema(arrived.schema).parquet(table).withWatermark(time_col, delay)

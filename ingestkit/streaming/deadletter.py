@@ -65,7 +65,7 @@ def store_alerts(alerts_path: str, notify=None):
     def write(batch: DataFrame, epoch_id: int) -> None:
         write_once(conform(batch, nullable(ALERTS_TABLE)), f"{alerts_path}/epoch={epoch_id}")
         if notify is not None:
-            notify_each(read_once(batch.sparkSession, alerts_path, ALERTS_TABLE, epoch_id), notify)
+            notify_each(read_once(batch.sparkSession, alerts_path, ALERTS_TABLE, f"epoch={epoch_id}"), notify)
 
     return write
 

@@ -1,219 +1,93 @@
-"""Every configured dead-letter job as a stream, each with its own watermark.
-
-A job's watermark follows only its own subscription. Two ways to run the jobs:
-
-* ``keyed_monitor``: one query for all jobs. Each job's progress (the largest
-  event time of its subscription and its open windows) is Spark-managed state
-  keyed by the job, so every job closes windows on its own watermark, and the
-  state is checkpointed with the query. Rows are first reduced per partition to
-  one row per (job, window), so a subscription carrying a large share of all rows
-  reaches the keyed step as a handful of rows per partition.
-* ``monitor_job``: one query per job with its own checkpoint, for deployments that
-  run each job as its own stream. Each query has a fixed start-up cost, so many
-  small jobs are cheaper in the keyed query.
-
-Storing rows needs no watermark, so one shared writer query routes every delivery
-to the news and dead-letter tables of the jobs that read its subscription.
+"""Every configured dead-letter job over one stream, each closing windows at its own pace.
+
+A micro-batch is written to the tables of the jobs that read its subscriptions. A job's
+windows close by the latest message of its own subscription, whatever others deliver: the
+failures in those that have newly closed are then counted from the stored dead letters. So
+nothing but tables is carried from one micro-batch to the next.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-
-import pandas as pd
-import pyarrow as pa
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql import types as T
 
+from ingestkit.functions.timewindows import window_start_for
 from ingestkit.operators import deadletter as dl
-from ingestkit.operators.alerts import ALERT_COLOR, ALERT_TITLE, alert_records, breaches
+from ingestkit.operators.alerts import alert_records
 from ingestkit.plans.monitoring import JOB_ALERTS_TABLE
 from ingestkit.session import run_dir
-from ingestkit.sinks.tables import conform, nullable, read_table, write_once
+from ingestkit.sinks.tables import conform, nullable, read_once, write_once
 from ingestkit.sources.tables import read_table as read_input
-from ingestkit.streaming.deadletter import DEFAULT_DELAY, closed_error_counts, message_stream
-from ingestkit.streaming.runner import drain, drain_all, epoch_writer, state_partitions
+from ingestkit.streaming.deadletter import message_stream
+from ingestkit.streaming.runner import drain
 
-log = logging.getLogger(__name__)
+DELAY_SECONDS = 60
 
+_EPOCH = T.StructField("epoch", T.LongType())
 NEWS_TARGETS = T.StructType(dl.NEWS_TABLE.fields + [T.StructField("news_table", T.StringType())])
 ERROR_TARGETS = T.StructType(
     dl.DEAD_LETTER_TABLE.fields + [T.StructField("errors_table", T.StringType())])
-
-
-def route_batch(jobs: DataFrame, root: str):
-    """``foreachBatch`` writer: each delivery to the tables of every job reading it."""
-    news_targets = jobs.select("subscription", "news_table").distinct()
-    error_targets = jobs.select("subscription", "errors_table").distinct()
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        from pyspark import StorageLevel
-
-        classified = dl.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            news = dl.decoded(classified).join(news_targets, "subscription").hint(
-                "rebalance", "news_table")
-            write_once(conform(news, nullable(NEWS_TARGETS)), f"{root}/news/epoch={epoch_id}",
-                       partition_by=["news_table"])
-            errors = dl.error_records(classified).join(error_targets, "subscription").hint(
-                "rebalance", "errors_table")
-            write_once(conform(errors, nullable(ERROR_TARGETS)), f"{root}/errors/epoch={epoch_id}",
-                       partition_by=["errors_table"])
-        finally:
-            classified.unpersist()
-
-    return write
-
-
-def monitor_job(spark: SparkSession, folder: str, job: dict, root: str,
-                partitions: int | None = None, delay: str = DEFAULT_DELAY) -> None:
-    """Run one job's monitor: its subscription, window length, limit and channel.
-
-    ``partitions`` sets the state partitions of a new checkpoint; pass 0 when the
-    caller has already set them for the session.
+PROGRESS = T.StructType([T.StructField("subscription", T.StringType()), T.StructField("latest", T.TimestampType()), _EPOCH])
+
+
+def store_batch(batch: DataFrame, jobs: DataFrame, root: str, epoch: str) -> None:
+    """Write each delivery to the tables of every job reading it, and each subscription's latest time."""
+    # Decoded for each table: cheaper than a copy of all payloads.
+    classified = dl.classify(batch)
+    news = dl.decoded(classified).join(jobs.select("subscription", "news_table").distinct(), "subscription")
+    write_once(conform(news.hint("rebalance", "news_table"), nullable(NEWS_TARGETS)), f"{root}/news/{epoch}",
+               partition_by=["news_table"])
+    errors = dl.error_records(classified).join(jobs.select("subscription", "errors_table").distinct(), "subscription")
+    write_once(conform(errors.hint("rebalance", "errors_table"), nullable(ERROR_TARGETS)), f"{root}/errors/{epoch}",
+               partition_by=["errors_table"])
+    write_once(batch.groupBy("subscription").agg(F.max("publish_time").alias("latest")), f"{root}/progress/{epoch}")
+
+
+def newly_closed(jobs: DataFrame, progress: DataFrame, epoch_id: int, delay_seconds: int) -> DataFrame:
+    """``jobs`` that got on in this micro-batch, with the times up to which windows had and have closed."""
+    latest = progress.where(F.col("epoch") <= epoch_id).groupBy("subscription").agg(
+        F.max(F.when(F.col("epoch") < epoch_id, F.col("latest"))).alias("closed_before"),
+        F.max("latest").alias("closed"))
+    delay = F.make_dt_interval(secs=F.lit(delay_seconds))
+    return jobs.join(latest, "subscription").where("closed_before is null or closed_before < closed").withColumns(
+        {c: F.col(c) - delay for c in ("closed_before", "closed")})
+
+
+def closed_alerts(errors: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Alerts of the windows that ``newly_closed`` jobs have to report, from stored dead letters."""
+    start = window_start_for(F.col("time_received"), F.col("window_seconds"))
+    counts = errors.select("subscription", "errors_table", "time_received").join(
+        jobs, ["subscription", "errors_table"]).groupBy(
+        "job_name", "channel", "max_errors", "window_seconds", "closed_before", "closed", start.alias("window_start")
+    ).agg(F.count("*").alias("error_count")).withColumn(
+        "window_end", F.col("window_start") + F.make_dt_interval(secs=F.col("window_seconds")))
+    due = counts.where("window_end <= closed and (closed_before is null or window_end > closed_before)")
+    return alert_records(due.where("error_count > max_errors"), F.col("job_name"), F.col("channel"), F.col("max_errors"))
+
+
+def run_jobs(messages: DataFrame, jobs: DataFrame, root: str, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """Run all ``jobs`` over what the stream ``messages`` has now; return all alerts in ``root``.
+
+    Running again with the same ``root`` goes on from its checkpoint. A micro-batch that is
+    repeated after a crash finishes what it had not written. Failures that arrive after
+    their window has closed are stored but raise no alert.
     """
-    stream = message_stream(spark, folder, subscription=job["subscription"])
-    counts = closed_error_counts(stream, delay, int(job["window_seconds"]))
-    alerts = alert_records(breaches(counts, int(job["max_errors"])), job["job_name"],
-                           job["channel"], int(job["max_errors"]))
-    target = f"{root}/alerts/job_name={job['job_name']}"
-
     def write(batch: DataFrame, epoch_id: int) -> None:
-        out = conform(batch, nullable(JOB_ALERTS_TABLE)).drop("job_name")
-        write_once(out, f"{target}/epoch={epoch_id}")
-
-    writer = alerts.writeStream.outputMode("append").foreachBatch(write).option(
-        "checkpointLocation", f"{root}/_checkpoints/job_name={job['job_name']}")
-    if partitions == 0:
-        query = writer.trigger(availableNow=True).start()
-    else:
-        with state_partitions(spark, partitions):
-            query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"monitor of {job['job_name']} failed: {query.exception()}")
-
-
-def run_all_jobs(spark: SparkSession, folder: str, root: str, parallel: int = 16,
-                 partitions: int = 2) -> DataFrame:
-    """Run the shared writer and one monitor stream per configured job; return all alerts.
-
-    A monitor's state is one small count per open window of one subscription, so
-    its stateful step needs only ``partitions`` partitions; the number is fixed in
-    each new checkpoint when the monitor first starts.
-    """
-    jobs = read_input(spark, folder, "monitor_jobs")
-    drain(message_stream(spark, folder).writeStream.foreachBatch(route_batch(jobs, root)),
-          f"{root}/_checkpoints/writer")
-    configs = [r.asDict() for r in jobs.collect()]
-    with state_partitions(spark, partitions), ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(lambda job: monitor_job(spark, folder, job, root, 0), configs))
-    return read_table(spark, f"{root}/alerts", JOB_ALERTS_TABLE.add("epoch", T.LongType()))
-
+        spark, epoch = batch.sparkSession, f"epoch={epoch_id}"
+        store_batch(batch, jobs, root, epoch)
+        stored = T.StructType([*ERROR_TARGETS.fields, _EPOCH])
+        errors = read_once(spark, f"{root}/errors", stored).where(F.col("epoch") <= epoch_id)
+        closing = newly_closed(jobs, read_once(spark, f"{root}/progress", PROGRESS), epoch_id, delay_seconds)
+        write_once(conform(closed_alerts(errors, closing), nullable(JOB_ALERTS_TABLE)), f"{root}/alerts/{epoch}")
 
-DELAY_SECONDS = 60
-_PARTIAL = "job_name string, window_us bigint, window_start bigint, failures bigint, max_pub bigint"
-_STATE = "max_pub bigint, starts array<bigint>, counts array<bigint>"
-_CLOSED = "job_name string, window_start bigint, window_us bigint, error_count bigint"
-
-
-def _partial_counts():
-    """Reduce each Arrow batch to one row per (job, window): failures and latest event.
-
-    Built per call so the function travels to the executors by value."""
-
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            table = pa.Table.from_batches([batch])
-            grouped = table.group_by(["job_name", "window_us", "window_start"]).aggregate(
-                [("failed", "sum"), ("pub", "max")])
-            yield pa.RecordBatch.from_arrays(
-                [grouped["job_name"].combine_chunks(), grouped["window_us"].combine_chunks(),
-                 grouped["window_start"].combine_chunks(),
-                 grouped["failed_sum"].combine_chunks().cast(pa.int64()),
-                 grouped["pub_max"].combine_chunks()],
-                ["job_name", "window_us", "window_start", "failures", "max_pub"])
-
-    return reduce
-
-
-def _advance(delay_us: int):
-    """Per-job state update: drop late windows, add counts, close windows behind the
-    job's own watermark (largest event time of its subscription minus the delay)."""
-
-    def update(key, chunks, state):
-        if state.exists:
-            max_pub, starts, counts = state.get
-            open_windows = dict(zip(starts, counts))
-        else:
-            max_pub, open_windows = None, {}
-        watermark = None if max_pub is None else max_pub - delay_us
-        latest, window_us = max_pub, None
-        for pdf in chunks:
-            window_us = int(pdf["window_us"].iloc[0])
-            on_time = pdf if watermark is None else pdf[pdf["window_start"] + window_us > watermark]
-            for start, n in zip(on_time["window_start"], on_time["failures"]):
-                if n:
-                    open_windows[int(start)] = open_windows.get(int(start), 0) + int(n)
-            chunk_max = int(pdf["max_pub"].max())
-            latest = chunk_max if latest is None else max(latest, chunk_max)
-        closed = sorted(s for s in open_windows if window_us and s + window_us <= latest - delay_us)
-        out = pd.DataFrame({
-            "job_name": [key[0]] * len(closed),
-            "window_start": closed,
-            "window_us": [window_us] * len(closed),
-            "error_count": [open_windows.pop(s) for s in closed],
-        })
-        state.update((latest, list(open_windows), list(open_windows.values())))
-        yield out
-
-    return update
-
-
-def keyed_monitor(messages: DataFrame, jobs: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
-    """Alerts of every job in ``jobs`` over the stream ``messages``, one watermark per job."""
-    targets = jobs.select("job_name", "subscription",
-                          (F.col("window_seconds") * F.lit(1_000_000)).alias("window_us"))
-    rows = dl.classify(messages.join(targets, "subscription"))
-    pub = F.unix_micros("publish_time")
-    narrow = rows.select(
-        "job_name", "window_us",
-        (pub - F.pmod(pub, F.col("window_us"))).alias("window_start"),
-        dl.error_class().isNotNull().cast("bigint").alias("failed"),
-        pub.alias("pub"))
-    partial = narrow.mapInArrow(_partial_counts(), _PARTIAL)
-    closed = partial.groupBy("job_name").applyInPandasWithState(
-        _advance(delay_seconds * 1_000_000), _CLOSED, _STATE, "append", GroupStateTimeout.NoTimeout)
-    limits = jobs.select("job_name", "channel", "max_errors")
-    return closed.join(limits, "job_name").where(F.col("error_count") > F.col("max_errors")).select(
-        "job_name",
-        F.timestamp_micros("window_start").alias("window_start"),
-        F.timestamp_micros(F.col("window_start") + F.col("window_us")).alias("window_end"),
-        F.lit(ALERT_TITLE).alias("title"), F.lit(ALERT_COLOR).alias("color"),
-        "channel", "max_errors", "error_count")
-
-
-def run_keyed(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Shared writer plus one keyed monitor for all configured jobs; returns the alerts."""
-    jobs = read_input(spark, folder, "monitor_jobs")
-    alerts = keyed_monitor(message_stream(spark, folder), jobs)
-    drain_all(
-        (message_stream(spark, folder).writeStream.foreachBatch(route_batch(jobs, root)),
-         f"{root}/_checkpoints/writer"),
-        (alerts.writeStream.outputMode("append").foreachBatch(epoch_writer(f"{root}/alerts")),
-         f"{root}/_checkpoints/monitor"))
-    return read_table(spark, f"{root}/alerts", JOB_ALERTS_TABLE)
+    drain(messages.writeStream.foreachBatch(write), f"{root}/_checkpoint")
+    return read_once(messages.sparkSession, f"{root}/alerts", JOB_ALERTS_TABLE)
 
 
 def dead_letter_ingest_per_job_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The configured jobs as streams: each job alerts on its own closed windows only."""
-    alerts = run_keyed(spark, folder, run_dir(spark, "per-job-stream"))
+    alerts = run_jobs(message_stream(spark, folder), read_input(spark, folder, "monitor_jobs"),
+                      run_dir(spark, "per-job-stream"))
     return alerts.select("job_name", "window_start", "window_end", "title", "color", "channel",
                          "max_errors", "error_count")

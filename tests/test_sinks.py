@@ -8,8 +8,11 @@ from pyspark.sql import types as T
 from ingestkit.plans.batching import buffer_batch_predict, window_batch_predict
 from ingestkit.plans.ingest import dead_letter_records, decoded_news, ingest, messages
 from ingestkit.plans.news import decoded_news_unique, merge_news
+from ingestkit.plans.switch import audit_counts, batch_or_stream
 from ingestkit.sinks.tables import (committed, latest_version, read_once, read_table, upsert_table, write_once,
                                     write_table)
+from ingestkit.sources.streams import stream_path
+from ingestkit.sources.tables import TEXT_FEED
 from ingestkit.streaming.runner import epoch_writer
 
 
@@ -105,3 +108,13 @@ def test_jobs_write_where_the_caller_says(spark, odd, scratch):
     for job in (window_batch_predict, buffer_batch_predict, decoded_news, decoded_news_unique):
         with pytest.raises(ValueError, match="output path is required"):
             job(spark, "no such folder", path=" ")
+
+
+def test_audit_counts_are_stored_beside_the_data(spark, odd, scratch):
+    query = "SELECT id FROM range(7)"
+    for _ in range(2):
+        assert batch_or_stream(spark, True, scratch, query=query).count() == 7
+    assert [r.strings for r in audit_counts(spark, f"{scratch}/audit").collect()] == [7, 7]
+    source = {"path": stream_path(odd, "text_feed"), "schema": TEXT_FEED, "column": "line"}
+    lines = batch_or_stream(spark, False, f"{scratch}/feed", source=source).count()
+    assert sum(r.strings for r in audit_counts(spark, f"{scratch}/feed/audit").collect()) == lines > 0

@@ -159,18 +159,25 @@ def test_dead_letter_ingest_per_job_stream(spark, case):
     assert spark_rows(got) == spark_rows(want, got.columns)
 
 
-def test_single_job_stream_matches_keyed_monitor(spark, data_root, scratch):
+def test_jobs_close_windows_once_over_several_batches(spark, scratch):
+    """Made-up failures: subscription a gets on, b stays behind, and one for a comes too late."""
     from ingestkit.streaming import jobs
 
-    folder = f"{data_root}/sf0.01"
-    job = {"job_name": "dl-edge-losor-11", "subscription": "edge-losor-11-sub",
-           "window_seconds": 10, "max_errors": 1, "channel": "#alerts-edge"}
-    jobs.monitor_job(spark, folder, job, scratch)
-    alone = spark.read.parquet(f"{scratch}/alerts").where(F.col("job_name") == job["job_name"])
-    keyed = jobs.dead_letter_ingest_per_job_stream(spark, folder).where(
-        F.col("job_name") == job["job_name"])
-    cols = ["window_start", "window_end", "error_count", "max_errors", "channel"]
-    assert spark_rows(alone, cols) == spark_rows(keyed, cols)
+    source, at = f"{scratch}/in", lambda s: dt.datetime(2026, 3, 2) + dt.timedelta(seconds=s)
+    configs = spark.createDataFrame(
+        [("ja", "a", "c", 10, 0, "n", "e"), ("ja2", "a", None, 20, 1, "n", "f"), ("jb", "b", "c", 10, 0, "n", "e")],
+        "job_name string, subscription string, channel string, window_seconds long, max_errors long, "
+        "news_table string, errors_table string")
+    schema = "message_id long, subscription string, publish_time timestamp, receive_time timestamp, payload binary"
+    rows = lambda *r: [(i, s, at(t), at(t), None) for i, (s, t) in enumerate(r)]
+    seen = []
+    for batch in (rows(("a", 1), ("a", 12), ("b", 1), ("a", 75)), rows(("a", 2), ("b", 5), ("a", 200)), rows(("b", 71))):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(source)
+        alerts = jobs.run_jobs(spark.readStream.schema(schema).parquet(source), configs, f"{scratch}/out")
+        seen.append(sorted((r.job_name, int((r.window_start - at(0)).total_seconds()), r.error_count) for r in alerts.collect()))
+    first = [("ja", 0, 1)]
+    second = sorted([*first, ("ja", 10, 1), ("ja", 70, 1), ("ja2", 0, 3)])
+    assert seen == [first, second, sorted([*second, ("jb", 0, 2)])]
 
 
 @contextmanager
