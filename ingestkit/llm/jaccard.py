@@ -28,6 +28,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 4
 VALUES = BANDS * ROWS
 STEPS = (16, 32, 64, VALUES)
+#: Values added to a band whose lead was too different from the others.
+MORE = 1
 TOLERANCE = 1e-7
 #: Texts in a block, and their words, which bound the memory of a comparison.
 BLOCK_TEXTS, BLOCK_WORDS = 1000, 1 << 21
@@ -197,18 +199,15 @@ def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
     In each band, texts are compared with one of them, the lead, and linked with it if their
     MinHash values leave a similarity of half or more possible. A lead that only quotes the
     others is linked with none of them. So texts that aren't, and those near enough to them
-    to be their duplicates, meet again wherever they share another band too, until none is
-    left: texts that share ever more bands are always linked in the end.
+    to be their duplicates, meet again in the same band with the next MinHash values added
+    to it, until each is linked with its lead or alone. A text never has more rows than bands.
     """
     least = fewest_matches(0.5, (VALUES,), 1e-4)[VALUES]
     # If a text has fewer than ``least`` values of the lead, its duplicates have fewer than these.
     near = least + VALUES - fewest_matches(threshold)[VALUES]
     values = sketches.select("copy", "values").dropDuplicates(["copy"])
-    bands = sketches.select("copy", "bands")
-    # ``used`` has a bit for each band that the texts of a group share.
-    groups = bands.select("copy", F.posexplode("bands").alias("at", "band")).selectExpr(
-        "copy", "band", "shiftleft(1, at) AS used")
-    links = None
+    groups = sketches.select("copy", F.posexplode("bands").alias("at", "band"))
+    links, used = None, ROWS
     while True:
         leads = groups.groupBy("band").agg(F.min("copy").alias("lead"), F.max("copy").alias("last"))
         members = groups.join(leads.where("lead <> last").drop("last"), "band").where("copy <> lead")
@@ -217,18 +216,17 @@ def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
                  .mapInArrow(_matches, "copy long, lead long, matches long").checkpoint())
         linked = pairs.where(F.col("matches") >= least).select(F.col("copy").alias("a"), F.col("lead").alias("b"))
         links = linked if links is None else links.union(linked)
-        if pairs.where(F.col("matches") < least).isEmpty():
+        if used == VALUES or pairs.where(F.col("matches") < least).isEmpty():
             return links
         rest = members.join(pairs.where(F.col("matches") < near), ["copy", "lead"]).select(
-            "copy", "band", "used", "matches").distinct().checkpoint()
+            "copy", "at", "band", "matches").distinct().checkpoint()
         again = rest.groupBy("band").agg(
             F.min("matches").alias("fewest"), F.min("copy").alias("lead"), F.max("copy").alias("last")).where(
             (F.col("fewest") < least) & (F.col("lead") != F.col("last")))
-        groups = (rest.join(again.select("band"), "band").join(bands.dropDuplicates(["copy"]), "copy")
-                  .select("copy", "band", "used", F.posexplode("bands").alias("at", "other"))
-                  .where("used & shiftleft(1, at) = 0")
-                  .selectExpr("copy", "band ^ other AS band", "used | shiftleft(1, at) AS used")
-                  .distinct())
+        more = F.substring("values", F.pmod(F.col("at") * ROWS + used, F.lit(VALUES)) + 1, F.lit(MORE))
+        groups = rest.join(again.select("band"), "band").join(values, "copy").select(
+            "copy", "at", F.xxhash64("band", more).alias("band"))
+        used += MORE
 
 
 def _grouped(docs: DataFrame, threshold: float) -> DataFrame:

@@ -129,11 +129,11 @@ class BestFit:
             self.made += 1
         left = room - length
         if left:
-            if self.open == self.most_open:
-                self._take((self.rooms & -self.rooms).bit_length() - 1)
             self.by_room[left].append(sequence)
             self.rooms |= 1 << left
             self.open += 1
+            if self.open > self.most_open:  # the fullest closes, which may be this one
+                self._take((self.rooms & -self.rooms).bit_length() - 1)
         return sequence, self.size - room
 
 

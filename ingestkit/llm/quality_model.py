@@ -22,8 +22,8 @@ PASSAGE_WORDS = 64
 BUCKETS = 256
 EXTRAS = 4
 HIDDEN = 32
-#: At most so many labelled documents are fitted on the driver.
-TRAINING_DOCUMENTS = 6000
+#: At most so many labelled documents are fitted on the driver, and so many passages of each.
+TRAINING_DOCUMENTS, TRAINING_PASSAGES = 6000, 64
 THRESHOLD = 0.3
 
 
@@ -48,9 +48,12 @@ def encode_passages(words: Words) -> tuple[np.ndarray, np.ndarray]:
     starts, filled = words.start[heads], at[heads]
     data = words.data.astype(np.uint32)
     triples = (data[:-2] * 0x9E3779B1 + data[1:-1] * 0x85EBCA77 + data[2:] * 0xC2B2AE3D) >> 24
-    spans = np.diff(np.r_[starts, len(data)])
-    place = np.repeat(filled, spans)[:max(0, len(triples) - int(starts[0]))]
-    cells = place * BUCKETS + triples[starts[0]:starts[0] + len(place)]
+    # A passage's triples begin before the next passage and end in its own text.
+    stops = np.minimum(np.r_[starts[1:], len(data)], words.text_start[owner[heads] + 1] - 2)
+    spans = np.maximum(0, stops - starts)
+    offsets = np.cumsum(spans) - spans
+    cells = np.repeat(filled, spans) * BUCKETS + triples[
+        np.repeat(starts - offsets, spans) + np.arange(spans.sum())]
     grams = np.bincount(cells, minlength=total * BUCKETS).reshape(total, BUCKETS)
     out[:, :BUCKETS] = np.sqrt(grams / np.maximum(1, grams.sum(1, keepdims=True)))
     size = np.bincount(at, minlength=total)
@@ -92,7 +95,10 @@ class AttentionModel:
         return {"h": h, "v": v, "g": g, "a": a, "z": z, "p": 1 / (1 + np.exp(-logit)), "owner": owner}
 
     def scores(self, x: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return self._forward(x, first)["p"].astype(np.float64)
+        """Probability of good quality of each document, in double precision."""
+        exact = AttentionModel.__new__(AttentionModel)
+        exact.weights = {k: w.astype(np.float64) for k, w in self.weights.items()}
+        return exact._forward(x.astype(np.float64), first)["p"]
 
     def _gradients(self, x, first, label) -> dict[str, np.ndarray]:
         w, f = self.weights, self._forward(x, first)
@@ -140,7 +146,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame,
     """Fit on a sample of at most ``documents`` labelled documents outside the held-out fifth.
 
     The sample is the labelled ids of smallest hash, so that it doesn't change between runs.
-    Only its passages' features reach the driver. Labels without an id or a value are left
+    Only its passages' features reach the driver, ``TRAINING_PASSAGES`` for a document at
+    most: of longer ones, passages at equal distances. Labels without an id or a value are left
     out; of contradicting labels for one id the lower counts. Where documents repeat an id,
     the first ``documents`` rows count. Without any label every score is 0.5.
     """
@@ -156,12 +163,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches):
             x, first = encode_passages(words_of(part.column("text")))
-            bags = [x[a:b].astype(np.float16).tobytes() for a, b in zip(first, first[1:])]
+            some = (np.unique(np.linspace(a, b - 1, TRAINING_PASSAGES).astype(int)) for a, b in zip(first, first[1:]))
+            bags = [x[at].astype(np.float16).tobytes() for at in some]
             yield pa.RecordBatch.from_arrays(
-                [part.column("_id"), part.column("_label"), pa.array(bags, pa.binary())],
+                [part.column("_key"), part.column("_label"), pa.array(bags, pa.binary())],
                 ["id", "label", "bag"])
 
-    rows = texts.select("_id", "_label", "text").mapInArrow(
+    rows = texts.select(F.xxhash64("_id").alias("_key"), "_label", "text").mapInArrow(
         encode, "id long, label double, bag binary").limit(documents).collect()
     rows.sort(key=lambda r: (r.id, bytes(r.bag)))
     width = BUCKETS + EXTRAS
@@ -171,6 +179,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame,
     return model
 
 
+def _scores(model: AttentionModel, texts: pa.Array) -> np.ndarray:
+    """Scores rounded to what the order of additions, which depends on the batch, can't change."""
+    return np.round(model.scores(*encode_passages(words_of(texts))), 9)
+
+
 def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability of good quality, one row for each document.
 
@@ -178,7 +191,7 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches):
-            found = model.scores(*encode_passages(words_of(part.column("text"))))
+            found = _scores(model, part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found)],
                                              ["doc_id", "score"])
 
@@ -192,7 +205,7 @@ def keep_good_quality(docs: DataFrame, model: AttentionModel,
     """The rows of ``docs``, all columns unchanged, that score ``threshold`` or more."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches):
-            found = model.scores(*encode_passages(words_of(part.column("text"))))
+            found = _scores(model, part.column("text"))
             yield part.filter(pa.array(found >= threshold))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -88,10 +88,14 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
     Trusted are all documents labelled as good. All documents count for the corpus. Without
     a trusted document all ratios are 0.
     """
-    trusted = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").alias("_id")).distinct()
-    marked = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("_id"), "left")
-    counts = (marked.select(F.col("_id").isNotNull().cast("long").alias("good"),
-                            F.explode(_ngrams(F.col("text"))).alias("bucket"))
+    # 64 neighbouring ids share a row, one bit each, which Spark can send to the texts rather
+    # than the texts to it until there are hundreds of millions of documents.
+    bit = F.expr("shiftleft(1L, cast(doc_id & 63 AS int))")
+    trusted = labels.where("quality = 1 and doc_id is not null").groupBy(
+        F.expr("shiftright(doc_id, 6)").alias("_ids")).agg(F.bit_or(bit).alias("_trusted"))
+    marked = docs.select("doc_id", "text").join(trusted, F.expr("shiftright(doc_id, 6) = _ids"), "left")
+    good = F.coalesce(F.col("_trusted").bitwiseAND(bit) != 0, F.lit(False))
+    counts = (marked.select(good.cast("long").alias("good"), F.explode(_ngrams(F.col("text"))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.sum("good").alias("good")).collect())
     every, good = [1] * BUCKETS, [1] * BUCKETS
     for r in counts:
