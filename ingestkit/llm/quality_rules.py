@@ -15,12 +15,15 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestkit.session import shared_dir
 from ingestkit.sources.tables import read_table
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 RUN = 8
 BUCKETS = 10_000
+#: So many rows of trusted ids, 16 bytes each, are sent to all texts.
+SENT_ROWS = 1 << 20
 #: Least mean log-likelihood ratio, in nats for each n-gram, of a text that stays.
 THRESHOLD = -0.3
 
@@ -88,11 +91,14 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
     Trusted are all documents labelled as good. All documents count for the corpus. Without
     a trusted document all ratios are 0.
     """
-    # 64 neighbouring ids share a row, one bit each, which Spark can send to the texts rather
-    # than the texts to it until there are hundreds of millions of documents.
+    # 64 neighbouring ids share a row, one bit each. While these rows are few they go to the
+    # texts; only beyond that do the texts move.
+    shared_dir(docs.sparkSession)
     bit = F.expr("shiftleft(1L, cast(doc_id & 63 AS int))")
     trusted = labels.where("quality = 1 and doc_id is not null").groupBy(
-        F.expr("shiftright(doc_id, 6)").alias("_ids")).agg(F.bit_or(bit).alias("_trusted"))
+        F.expr("shiftright(doc_id, 6)").alias("_ids")).agg(F.bit_or(bit).alias("_trusted")).checkpoint()
+    if trusted.count() <= SENT_ROWS:
+        trusted = F.broadcast(trusted)
     marked = docs.select("doc_id", "text").join(trusted, F.expr("shiftright(doc_id, 6) = _ids"), "left")
     good = F.coalesce(F.col("_trusted").bitwiseAND(bit) != 0, F.lit(False))
     counts = (marked.select(good.cast("long").alias("good"), F.explode(_ngrams(F.col("text"))).alias("bucket"))
