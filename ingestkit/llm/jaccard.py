@@ -29,7 +29,7 @@ BANDS, ROWS = 24, 4
 VALUES = BANDS * ROWS
 STEPS = (16, 32, 64, VALUES)
 #: Values added to a band whose lead was too different from the others.
-MORE = 1
+MORE = 2
 TOLERANCE = 1e-7
 #: Texts in a block, and their words, which bound the memory of a comparison.
 BLOCK_TEXTS, BLOCK_WORDS = 1000, 1 << 21
