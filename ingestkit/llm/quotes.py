@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ingestkit.llm.arrays import let
 from ingestkit.llm.components import connected_components
 from ingestkit.operators.batching import row_numbers
 from ingestkit.operators.sequences import join_null_safe, prior_max
@@ -37,23 +38,25 @@ def passages(text: Column) -> Column:
 
     Case and white space don't count.
     """
-    start = F.struct(F.lit(-1).alias("level"), F.lit("").alias("words"),
-                     F.array().cast("array<struct<level: int, words: string>>").alias("out"))
-
-    def closed(a: Column) -> Column:
-        return F.when(a["words"] == "", a["out"]).otherwise(F.concat(a["out"], F.array(
-            F.struct(a["level"].alias("level"), a["words"].alias("words")))))
-
-    def add(a: Column, x: Column) -> Column:
-        words = F.btrim(F.regexp_replace(F.lower(x["line"]), r"\s+", " "))
-        same = (x["level"] == a["level"]) & (words != "")
-        return F.struct(
-            x["level"].alias("level"),
-            F.when(same & (a["words"] != ""), F.concat_ws(" ", a["words"], words)).otherwise(words).alias("words"),
-            F.when(same, a["out"]).otherwise(closed(a)).alias("out"))
-
-    found = F.aggregate(quoted_lines(text), start, add, closed)
-    return F.transform(found, lambda p: F.struct(p["level"].alias("level"), F.xxhash64(p["words"]).alias("hash")))
+    lines = F.transform(quoted_lines(text), lambda x: F.struct(
+        x["level"].alias("level"), F.btrim(F.regexp_replace(F.lower(x["line"]), r"\s+", " ")).alias("words")))
+
+    def group(lines: Column) -> Column:
+        def edges(step: int) -> Column:
+            """Places of lines whose neighbour in this direction isn't of their passage."""
+            def edge(x: Column, i: Column) -> Column:
+                other = F.get(lines, i + step)
+                return F.when((x["words"] != "") & (other.isNull() | (other["words"] == "") | (
+                    other["level"] != x["level"])), i)
+
+            return F.filter(F.transform(lines, edge), lambda i: i.isNotNull())
+
+        return F.transform(F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last")), lambda p: F.struct(
+            F.get(lines, p["first"])["level"].alias("level"),
+            F.xxhash64(F.array_join(F.transform(F.slice(lines, p["first"] + 1, p["last"] - p["first"] + 1),
+                                                lambda x: x["words"]), " ")).alias("hash")))
+
+    return let(lines, group)
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:

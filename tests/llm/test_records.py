@@ -1,11 +1,13 @@
 """Archive revisits, quoted conversations and the corpus pipeline."""
 
 import datetime as dt
+import random
+import re
 
 import corpus_pipeline
 from pyspark.sql import functions as F
 
-from ingestkit.llm.quotes import link_quotes
+from ingestkit.llm.quotes import link_quotes, passages
 from ingestkit.llm.revisits import canonical_url, resolve_revisits
 
 DAY = dt.datetime(2026, 1, 1)
@@ -43,6 +45,28 @@ def test_revisits(spark):
     assert resolve_revisits(df.limit(0)).count() == 0
 
 
+def test_passages_are_lines_of_one_level_up_to_a_blank_one(spark):
+    rng = random.Random(3)
+    texts = ["", "\n", "> a", *("\n".join(rng.choice(["", ">", "> ", ">> ", "> > "]) + rng.choice(
+        ["", " ", "One", "two  Words", "three"]) for _ in range(rng.randrange(30))) for _ in range(200))]
+    expected = []
+    for text in texts:
+        found, last = [], None
+        for line in text.split("\n"):
+            marks = re.match(r"(?:[ \t]*>)+ ?|", line)[0]
+            words, level = " ".join(line[len(marks):].lower().split()), marks.count(">")
+            if words and last == level:
+                found[-1][1] += " " + words
+            elif words:
+                found.append([level, words])
+            last = level if words else None
+        expected.append(found)
+    rows = [(t, f) for t, f in zip(texts, expected)]
+    df = spark.createDataFrame(rows, "text string, found array<struct<level: int, words: string>>")
+    hashed = F.transform("found", lambda p: F.struct(p["level"].alias("level"), F.xxhash64(p["words"]).alias("hash")))
+    assert df.where(passages(F.col("text")) != hashed).count() == 0
+
+
 def test_quotes(spark):
     # Invented messages.
     texts = [
