@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -44,6 +45,22 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def create_daily_table(spark: SparkSession, name: str, schema: T.StructType | str,
+                       location: str | None = None) -> None:
+    """Create the catalog table ``name``, stored by ``day``, unless it exists."""
+    if isinstance(schema, T.StructType):
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    place = f"LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}, day date) USING parquet PARTITIONED BY (day) {place}")
+
+
+def replace_day(df: DataFrame, name: str, day: dt.date) -> None:
+    """Make ``df`` the rows of ``day`` in the catalog table ``name``; other days stay as they are."""
+    spark = df.sparkSession
+    rows = df.select(*(F.col(c) for c in spark.table(name).columns if c != "day"))
+    spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (day = DATE'{day}') SELECT * FROM {{rows}}", rows=rows)
+
+
 def _written(spark: SparkSession, folders: str, schema: str) -> DataFrame | None:
     """Marker rows under ``folders`` (a path or pattern), or None if there are no such folders."""
     try:
