op1_secret_scans: find out in one reading whether a text has long tokens

Symptom: Nearly all time of the secret scan went into searching texts that hold no secret, with patterns that start anew at every character.
Evidence: op1_secret_scans took 336 CPU seconds a GB over 0.51 GB; the pass that lists the spans took 117 s of task time and the one that sets the limits 50 s. Of 64,102 documents, 1,123 had a long token and 828 an assigned credential.
Fix: One pattern reads a text once from its start and tells whether it has a long token; only then are tokens and hexadecimal strings searched for. The words before an assigned credential are tried only where their first three letters can match. The spans found are the same.
Effect: at 0.6 GB of input CPU 626 -> 477 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4617 -> 2736 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 62 -> 37 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 260 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from itertools import accumulate
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,17 @@ from pyspark.sql import functions as F
 from ingestkit.llm.arrays import let, running
 from ingestkit.sources.tables import read_table
 
-ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+#: The look at three letters spares trying each of the words everywhere in a text.
+ASSIGN = (r"(?=[PpSsTtAa][AaEeOoPp][SsCcKkIi])"
+          r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
           r"([A-Za-z0-9+/_.=-]+)")
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{32,}"
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+#: Whether a text has a match of ``TOKEN`` (or ``HEX``), read once from its start over all shorter
+#: runs. Java looks up single characters in a table, but compares with ranges one after the other.
+_SIGNS = f"{ascii_letters}{digits}+/_-"
+HAS_TOKEN = rf"\A(?:[{_SIGNS}]{{0,19}}+[^{_SIGNS}]++)*+[{_SIGNS}]{{20}}"
 KINDS = ("assign", "access", "hex", "random")
 REDACTED = "[REDACTED]"
 
@@ -71,15 +78,16 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     return let(sizes, place)
 
 
-def _known(text: Column) -> Column:
+def _known(text: Column, has_token: Column) -> Column:
     """Spans of the three patterns, sorted by start and kind."""
-    def spans(kind: int, pattern: str, least: int, group: int = 0) -> Column:
+    def spans(kind: int, pattern: str, least: int, group: int = 0, possible: Column | bool = True) -> Column:
         long = F.filter(_matches(text, pattern, group), lambda m: F.length(m["value"]) >= least)
         found = F.transform(long, lambda m: F.struct(
             m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end")))
-        return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
+        return F.when(F.lit(possible) & text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
 
-    return F.array_sort(F.concat(spans(0, ASSIGN, 8, 2), spans(1, ACCESS, 16), spans(2, HEX, 32)))
+    return F.array_sort(F.concat(
+        spans(0, ASSIGN, 8, 2), spans(1, ACCESS, 16), spans(2, HEX, 32, possible=has_token)))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -159,7 +167,7 @@ def _p_random(symbols: Column, size: Column, groups: Column) -> Column:
     return let(F.struct(n.alias("n"), repeats.alias("repeats"), order.alias("o")), combine)
 
 
-def _tested(text: Column) -> Column:
+def _tested(text: Column, has_token: Column) -> Column:
     """Tokens that no pattern has a name for, with their class and p-value in ``STEPS`` steps."""
     def test(token: Column) -> Column:
         # URL-safe base64 has other signs for two of its symbols.
@@ -185,13 +193,14 @@ def _tested(text: Column) -> Column:
 
     # Numbers alone are quantities and identifiers, not secrets.
     mixed = F.filter(_matches(text, TOKEN), lambda m: m["value"].rlike("[A-Za-z]"))
-    return F.when(text.rlike(TOKEN), F.transform(mixed, test)).otherwise(
+    return F.when(has_token, F.transform(mixed, test)).otherwise(
         F.array().cast("array<struct<start: int, end: int, class: int, step: int, hash: bigint>>"))
 
 
 def _by_step(texts: DataFrame) -> dict[int, list[int]]:
     """For each class, how many different tokens have a p-value of each step or a higher one."""
-    tokens = texts.select(F.explode(_tested(F.col("text"))).alias("t")).select(
+    text = F.col("text")
+    tokens = texts.select(F.explode(_tested(text, text.rlike(HAS_TOKEN))).alias("t")).select(
         "t.class", "t.step", "t.hash").distinct()
     counts = defaultdict(lambda: [0] * (STEPS + 1))
     for r in tokens.groupBy("class", "step").count().collect():
@@ -281,7 +290,9 @@ def secret_spans(text: Column, limits: dict[int, int]) -> Column:
         new = _apart(F.filter(s["tested"], random), s["known"])
         return F.struct(s["known"].alias("known"), F.array_sort(F.concat(s["known"], new)).alias("all"))
 
-    return let(F.struct(_known(text).alias("known"), _tested(text).alias("tested")), combine)
+    found = let(text.rlike(HAS_TOKEN), lambda has_token: F.struct(
+        _known(text, has_token).alias("known"), _tested(text, has_token).alias("tested")))
+    return let(found, combine)
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
